@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from heatline.operators.scan import Scan, keyed_scan
 from heatline.operators.windows import hour_start
+from heatline.session import ship_package
 
 
 def readings_in_order(df: DataFrame, value: str = "temperature") -> DataFrame:
@@ -150,6 +151,7 @@ def sustained_rise(df: DataFrame, delay: int = 10, initial: float | None = 0.0,
                 yield pd.DataFrame({"id": [cur[0]] * len(tail), "armed_at": [a for a, _ in tail],
                                     "fired_at": [f for _, f in tail]})
 
+    ship_package(df.sparkSession)
     seg = x.select(key, "segment", order, "clock", value, "previous")
     return (seg.repartition(key, "segment")
             .sortWithinPartitions(key, "segment", order)

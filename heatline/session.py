@@ -8,6 +8,7 @@ Only when that setting is absent (local runs and tests) does
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -60,3 +61,17 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; never reused between runs."""
     return f"{work_root(spark)}/heatline/{job}-{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the session's Python workers.
+
+    Adds the package's parent folder to the workers' ``PYTHONPATH``; a
+    cluster deployment ships the package with ``--py-files`` instead, which
+    this leaves untouched.
+    """
+    parent = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if parent not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([parent, *paths])

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from heatline.session import ship_package
+
 JUMP_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("id", T.StringType()),
@@ -118,6 +120,7 @@ def stream_jump_alert(readings: DataFrame, threshold: float = 10.0, initial: flo
     """Streaming jump alert; equal to the batch ``jump_alert`` on ordered input."""
     schema = JUMP_SCHEMA if order == "seq" else T.StructType(
         [T.StructField(order, T.LongType())] + JUMP_SCHEMA.fields[1:])
+    ship_package(readings.sparkSession)
     return (readings.where(readings["temperature"].isNotNull())
             .select(order, key, "temperature")
             .groupBy(key)
@@ -130,6 +133,7 @@ def stream_rolling_reduce(readings: DataFrame, add: float = 10.0, key: str = "id
     """Streaming rolling reduce; one output row per input row."""
     schema = REDUCE_SCHEMA if order == "seq" else T.StructType(
         [f if f.name != "seq" else T.StructField(order, T.LongType()) for f in REDUCE_SCHEMA.fields])
+    ship_package(readings.sparkSession)
     # Arrow hands pandas both null and NaN as NaN; a flag keeps them apart.
     out = (readings.select(order, key, "ts_sec", "temperature",
                            F.col("temperature").isNull().alias("temp_is_null"))
