@@ -103,9 +103,10 @@ class RollingReduceProcessor(StatefulProcessor):
             return
         n0, first_ts = self.acc.get() if self.acc.exists() else (0, int(pdf["ts_sec"].iloc[0]))
         steps = np.arange(n0 + 1, n0 + len(pdf) + 1, dtype="int64")
-        temps = pdf["temperature"].to_numpy(dtype="float64") + self.add
+        raw = pdf["temperature"].to_numpy(dtype="float64")
+        temps = raw + self.add
         if n0 == 0:
-            temps[0] -= self.add
+            temps[0] = raw[0]
         self.acc.update((int(steps[-1]), int(first_ts)))
         yield pd.DataFrame({"id": key[0], "step": steps, self.order: pdf[self.order].to_numpy(),
                             "ts_sec": first_ts + steps - 1, "temperature": temps,
