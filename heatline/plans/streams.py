@@ -107,3 +107,16 @@ SELECT seq, id, ts_sec, temperature,
             THEN 'high' ELSE 'low' END AS tag
 FROM readings
 """
+
+
+def stream_sustained_rise_event(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming sustained-rise alerts on each sensor's event clock.
+
+    Timers fire when a later reading of the sensor reaches their deadline, so
+    the output is the batch ``sustained_rise`` without the timers still
+    pending when input stops.
+    """
+    run = new_run_dir(spark, "stream_sustained_rise")
+    alerts_df = keyed.stream_sustained_rise(_readings(spark, folder), 10)
+    drain(alerts_df.writeStream.format("parquet").option("path", f"{run}/alerts"), f"{run}/checkpoint")
+    return spark.read.schema(keyed.RISE_SCHEMA).parquet(f"{run}/alerts")

@@ -145,3 +145,57 @@ def stream_rolling_reduce(readings: DataFrame, add: float = 10.0, key: str = "id
         .when(F.isnan("temperature") | F.col("temperature").isNull(), F.lit(float("nan"))) \
         .otherwise(F.col("temperature"))
     return out.withColumn("temperature", temp).drop("temp_is_null")
+
+
+class SustainedRiseProcessor(StatefulProcessor):
+    """The sustained-rise timer rules on each sensor's event clock (the
+    largest event time seen so far), applied in arrival order. State: the
+    previous reading, the pending deadline and the clock. A deadline fires
+    when a later reading of the sensor moves the clock to or past it; a
+    deadline still pending when input stops stays in the state."""
+
+    def __init__(self, delay: int = 10, order: str = "seq"):
+        self.delay = delay
+        self.order = order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.st = handle.getValueState("rise", "previous double, due long, clock long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        from heatline.operators.alerts import RiseTimer
+        pdf = _rows(rows, self.order).drop_duplicates(self.order)
+        prev, due, clock = self.st.get() if self.st.exists() else (0.0, None, None)
+        timer = RiseTimer(self.delay, zero_resets=True)
+        timer.due = due
+        arm, fire = [], []
+        for ts, temp in zip(pdf["ts_sec"].tolist(), pdf["temperature"].tolist()):
+            clock = ts if clock is None else max(clock, ts)
+            for a, f in timer.step(clock, temp, prev):
+                arm.append(a)
+                fire.append(f)
+            prev = temp
+        self.st.update((float(prev), timer.due, clock))
+        if arm:
+            yield pd.DataFrame({"id": key[0], "armed_at": arm, "fired_at": fire})
+
+    def close(self) -> None:
+        pass
+
+
+RISE_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("armed_at", T.LongType()),
+    T.StructField("fired_at", T.LongType()),
+])
+
+
+def stream_sustained_rise(readings: DataFrame, delay: int = 10, key: str = "id",
+                          order: str = "seq") -> DataFrame:
+    """Streaming sustained-rise alerts on each sensor's event clock."""
+    ship_package(readings.sparkSession)
+    return (readings.where(readings["temperature"].isNotNull())
+            .select(order, key, "ts_sec", "temperature")
+            .groupBy(key)
+            .transformWithStateInPandas(SustainedRiseProcessor(delay, order),
+                                        outputStructType=RISE_SCHEMA, outputMode="Append",
+                                        timeMode="None"))

@@ -96,3 +96,17 @@ def test_landing_ingest_resumes(spark, data_dir):
     assert good.count() + bad.count() == lines.count()
     ids = good.select("line_id").union(bad.select("line_id"))
     assert ids.distinct().count() == lines.count()
+
+
+def test_stream_rise_is_batch_without_pending(spark, data_dir, readings_chunks):
+    out = tempfile.mkdtemp(prefix="rise-")
+    s = stream_of(spark, readings_chunks, READINGS_SCHEMA)
+    drain(keyed.stream_sustained_rise(s).writeStream.format("parquet").option("path", f"{out}/a"),
+          f"{out}/cp")
+    got = set(map(tuple, spark.read.parquet(f"{out}/a").collect()))
+    batch = set(map(tuple, alerts.sustained_rise(
+        spark.read.parquet(f"{data_dir}/sf0.01/readings.parquet")).collect()))
+    assert got <= batch
+    pending = batch - got
+    # only each sensor's last deadline can still be pending
+    assert len({r[0] for r in pending}) == len(pending)
