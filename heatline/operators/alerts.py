@@ -112,7 +112,8 @@ def sustained_rise(df: DataFrame, delay: int = 10, initial: float | None = 0.0,
     """
     base = readings_in_order(df, value)
     x = keyed_scan(base, [key], [order],
-                   Scan(prevs=[(value, "previous")], maxes=[(seconds, "clock", True)], dedup=True))
+                   Scan(prevs=[(value, "previous")], maxes=[(seconds, "clock", True)], dedup=True),
+                   keep_bucket=True)
     first = F.col("previous").isNull()
     if initial is None:
         x = x.where(~first)

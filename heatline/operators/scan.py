@@ -75,16 +75,20 @@ class Scan:
 
 
 def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], scan: Scan,
-               bucket_on: str | None = None, buckets: int | None = None) -> DataFrame:
+               bucket_on: str | None = None, buckets: int | None = None,
+               keep_bucket: bool = False) -> DataFrame:
     """Add the columns described by ``scan``, computed per key along ``order``.
 
     ``bucket_on`` (default: the first order column) is cut into range buckets;
-    rows that tie on it must be in one bucket, so it must lead ``order``.
+    rows that tie on it must be in one bucket, so it must lead ``order``. An
+    input that already carries the bucket column (from an earlier scan with
+    ``keep_bucket=True``) is reused as is: no new bounds are computed and the
+    rows are already partitioned by key and bucket.
     """
     keys = list(keys)
     order = list(order)
     bucket_on = bucket_on or order[0]
-    x = with_order_bucket(df, bucket_on, buckets)
+    x = df if BUCKET in df.columns else with_order_bucket(df, bucket_on, buckets)
     part = keys + [BUCKET]
     w = Window.partitionBy(*part).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -146,7 +150,9 @@ def keyed_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], scan: S
         out.append(F.when(F.col("_rn") == 1, F.col(f"_op{i}")).otherwise(F.col(f"_p{i}")).alias(name))
     for i, (_, name) in enumerate(scan.firsts):
         out.append(F.col(f"_of{i}").alias(name))
-    internal = {c for c in y.columns if c.startswith("_") and c not in df.columns} | {BUCKET}
+    internal = {c for c in y.columns if c.startswith("_") and c not in df.columns}
+    if not keep_bucket and BUCKET not in df.columns:
+        internal.add(BUCKET)
     keep = [c for c in y.columns if c not in internal]
     return y.select(*keep, *out)
 
