@@ -1,17 +1,25 @@
 """End-to-end streaming jobs over the landing lines and the queue records.
 
 Each query runs its job on the table read as a stream (``availableNow``: all
-present input, then stop) into a fresh run folder, and returns what the job
-wrote. Run again with the same folder, a job resumes from its checkpoint.
+present input, then stop) and returns what the job wrote. All of it lies in the
+``run`` folder: a call with the folder of an earlier one resumes after the input
+that was already used, and without it a new folder is made.
+
+Jobs that feed another system write their records to the run folder and, if
+``deliver`` is given, hand each micro-batch's records to it. A micro-batch that
+is repeated after a failure is delivered again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heatline.operators import aggregates, ingest, routing
+from heatline.operators.scan import Scan, keyed_scan
 from heatline.session import new_run_dir
 from heatline.sinks import jdbc, kafka, kv, search
 from heatline.sources.tables import read_table, stream_table
@@ -35,9 +43,9 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "sensor_feed")
 
 
-def landing_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+def landing_ingest_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Landing lines to typed readings; bad lines to quarantine."""
-    run = new_run_dir(spark, "landing_ingest")
+    run = run or new_run_dir(spark, "landing_ingest")
     stream_ingest.ingest_lines(_lines(spark, folder), run, f"{run}/checkpoint")
     return read_batches(spark, f"{run}/readings", LINE_READING)
 
@@ -52,38 +60,37 @@ FEED_READING = T.StructType([
 ])
 
 
-def feed_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+def feed_ingest_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Queue records of the readings topic to typed readings, once each."""
-    run = new_run_dir(spark, "feed_ingest")
+    run = run or new_run_dir(spark, "feed_ingest")
     stream_ingest.ingest_feed(_feed(spark, folder), run, f"{run}/checkpoint")
     return read_batches(spark, f"{run}/readings", FEED_READING)
 
 
-def source_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+def source_ingest_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Raw lines and raw records in one table partitioned by source label."""
-    run = new_run_dir(spark, "source_ingest")
+    run = run or new_run_dir(spark, "source_ingest")
     stream_ingest.write_raw_sources(_lines(spark, folder), _feed(spark, folder),
                                     f"{run}/raw", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/raw").select("label", "partition_id", "origin", "value")
 
 
-def _parsed_lines_job(spark: SparkSession, folder: str, job: str, shape, schema: T.StructType,
-                      outputs: dict[str, str] | None = None) -> tuple[str, DataFrame]:
-    """Run ``shape(good_readings)`` per micro-batch, quarantining bad lines."""
-    run = new_run_dir(spark, job)
+Deliver = Callable[[DataFrame], None]
+
 
+def _parsed_lines_job(spark: SparkSession, folder: str, run: str, use: Callable[[DataFrame, int], None],
+                      trigger_interval: str | None = None) -> None:
+    """Call ``use(good_readings, batch_id)`` per micro-batch, quarantining bad lines."""
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.with_parsed(batch).persist()
         try:
-            good = ingest.good_readings(parsed, ["line_id"])
-            write_batch(shape(good), f"{run}/out", batch_id)
+            use(ingest.good_readings(parsed, ["line_id"]), batch_id)
             write_batch(ingest.bad_lines(parsed, ["line_id", "file", "line_no", "value"]),
                         f"{run}/quarantine", batch_id)
         finally:
             parsed.unpersist()
 
-    drain(_lines(spark, folder).writeStream.foreachBatch(write), f"{run}/checkpoint")
-    return run, read_batches(spark, f"{run}/out", schema)
+    drain(_lines(spark, folder).writeStream.foreachBatch(write), f"{run}/checkpoint", trigger_interval)
 
 
 FREEZING = T.StructType([
@@ -93,11 +100,17 @@ FREEZING = T.StructType([
 ])
 
 
-def freezing_alert_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings to the main output, or below 32 degrees to freezing alerts."""
-    def shape(good: DataFrame) -> DataFrame:
-        return routing.route_side_output(good, 32.0).select(*FREEZING.fieldNames())
-    return _parsed_lines_job(spark, folder, "freezing_alert", shape, FREEZING)[1]
+def freezing_alert_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Readings to ``<run>/main``, or below 32 degrees as freezing alerts to ``<run>/side``."""
+    run = run or new_run_dir(spark, "freezing_alert")
+
+    def use(good: DataFrame, batch_id: int) -> None:
+        routed = routing.route_side_output(good, 32.0).select(*FREEZING.fieldNames())
+        for output in ("main", "side"):
+            write_batch(routed.where(F.col("output") == output), f"{run}/{output}", batch_id)
+
+    _parsed_lines_job(spark, folder, run, use)
+    return read_batches(spark, f"{run}/main", FREEZING).unionByName(read_batches(spark, f"{run}/side", FREEZING))
 
 
 SEARCH_DOC = T.StructType([
@@ -106,10 +119,18 @@ SEARCH_DOC = T.StructType([
 ])
 
 
-def search_index_job(spark: SparkSession, folder: str) -> DataFrame:
-    """One search document per reading, keyed by line id."""
-    return _parsed_lines_job(spark, folder, "search_index",
-                             lambda good: search.search_documents(good, "line_id"), SEARCH_DOC)[1]
+def search_index_job(spark: SparkSession, folder: str, run: str | None = None, deliver: Deliver | None = None) -> DataFrame:
+    """One search document per reading, keyed by line id; deliver with ``search.deliver_bulk``."""
+    run = run or new_run_dir(spark, "search_index")
+
+    def use(good: DataFrame, batch_id: int) -> None:
+        documents = search.search_documents(good, "line_id")
+        write_batch(documents, f"{run}/out", batch_id)
+        if deliver:
+            deliver(documents)
+
+    _parsed_lines_job(spark, folder, run, use)
+    return read_batches(spark, f"{run}/out", SEARCH_DOC)
 
 
 RELAY = T.StructType([
@@ -118,15 +139,18 @@ RELAY = T.StructType([
 ])
 
 
-def kafka_relay_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Queue records re-published as ``SensorReading(...)`` text."""
-    run = new_run_dir(spark, "kafka_relay")
+def kafka_relay_job(spark: SparkSession, folder: str, run: str | None = None, deliver: Deliver | None = None) -> DataFrame:
+    """Queue records re-published as ``SensorReading(...)`` text; deliver with ``kafka.publish``."""
+    run = run or new_run_dir(spark, "kafka_relay")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.parse_feed(batch).persist()
         try:
             good = ingest.good_readings(parsed, ["partition_id", "record_offset"])
-            write_batch(kafka.relay_records(good), f"{run}/out", batch_id)
+            records = kafka.relay_records(good)
+            write_batch(records, f"{run}/out", batch_id)
+            if deliver:
+                deliver(records)
             write_batch(ingest.bad_lines(parsed, stream_ingest.FEED_RAW), f"{run}/quarantine", batch_id)
         finally:
             parsed.unpersist()
@@ -135,73 +159,82 @@ def kafka_relay_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{run}/out", RELAY)
 
 
+#: What decides which of a sensor's readings is the latest: the first column, then the others.
+ORDER = ["o1", "o2", "o3"]
 LATEST = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("o1", T.LongType()),
-    T.StructField("o2", T.LongType()), T.StructField("o3", T.LongType()),
+    T.StructField("id", T.StringType()), *[T.StructField(o, T.LongType()) for o in ORDER],
     T.StructField("temperature", T.DoubleType()),
 ])
+TARGET = T.StructType([
+    T.StructField("sensor", T.StringType()), T.StructField("temp", T.DoubleType()),
+    *[T.StructField(o, T.LongType()) for o in ORDER],
+])
+
+
+def redis_latest_job(spark: SparkSession, folder: str, run: str | None = None, deliver: Deliver | None = None) -> DataFrame:
+    """Each sensor's latest temperature as a field of hash sensor_temperature; deliver with ``kv.deliver_hash``."""
+    run = run or new_run_dir(spark, "redis_latest")
+    state = VersionedTable(spark, f"{run}/latest", LATEST)
 
+    def entries(latest: DataFrame) -> DataFrame:
+        return kv.hash_entries(latest, ORDER, "sensor_temperature")
 
-def _latest_job(spark: SparkSession, stream: DataFrame, job: str, parse, usable,
-                order_cols: list[str]) -> DataFrame:
-    """Keep the latest usable reading per id across micro-batches.
+    def use(good: DataFrame, batch_id: int) -> None:
+        rows = good.select("id", F.col("line_id").alias("o1"), F.lit(0).cast("long").alias("o2"),
+                           F.lit(0).cast("long").alias("o3"), "temperature")
+        before = state.before(batch_id)
+        latest = jdbc.latest_values(rows if before is None else rows.unionByName(before), ORDER)
+        state.write(latest.select(*LATEST.fieldNames()), batch_id)
+        if deliver:
+            deliver(entries(latest.join(rows.select("id").distinct(), "id", "left_semi")))
 
-    Per batch: one row per id (a partial aggregate), merged with the carried
-    table of latest values; the merged table is the new version.
+    _parsed_lines_job(spark, folder, run, use)
+    latest = state.latest()
+    return entries(latest if latest is not None else spark.createDataFrame([], LATEST))
+
+
+def _upsert_job(spark: SparkSession, stream: DataFrame, target: DataFrame, run: str,
+                parse: Callable[[DataFrame], DataFrame], order: list[Column], raw: list[str]) -> DataFrame:
+    """Upsert each micro-batch's latest reading per sensor into ``<run>/temperatures``.
+
+    The table starts as ``target`` and gets one new version per micro-batch.
+    Its rows remember the order of the reading that set them, so older and
+    repeated readings change nothing. Records that don't parse or that the
+    table can't hold go to quarantine with the reason.
     """
-    run = new_run_dir(spark, job)
-    state = VersionedTable(spark, f"{run}/latest", LATEST)
-    ords = [f"o{i + 1}" for i in range(3)]
+    table = VersionedTable(spark, f"{run}/temperatures", TARGET)
+    start = target.select("sensor", "temp", *[F.lit(None).cast("long").alias(o) for o in ORDER])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse(batch).persist()
+        reason = F.when(F.col("_parsed").isNull(), "not a reading").when(
+            ~jdbc.fits_table(F.col("_parsed.id"), F.col("_parsed.temperature")), "not storable")
+        parsed = parse(batch).withColumn("reason", reason).persist()
         try:
-            good = usable(parsed)
-            cols = [F.col(c).cast("long").alias(o) for c, o in zip(order_cols, ords)]
-            cols += [F.lit(0).cast("long").alias(o) for o in ords[len(order_cols):]]
-            cur = good.select("id", *cols, "temperature")
-            prev = state.before(batch_id)
-            both = cur if prev is None else cur.unionByName(prev)
-            state.write(jdbc.latest_values(both, ords).select(*LATEST.fieldNames()), batch_id)
-            write_batch(parsed.where(F.col("_parsed").isNull()).drop("_parsed"),
-                        f"{run}/quarantine", batch_id)
+            good = parsed.where("reason is null").select(
+                "_parsed.id", *[c.cast("long").alias(o) for c, o in zip(order, ORDER)], "_parsed.temperature")
+            before = table.before(batch_id)
+            table.write(jdbc.upsert(start if before is None else before, jdbc.latest_values(good, ORDER), ORDER), batch_id)
+            write_batch(parsed.where("reason is not null").select(*raw, "reason"), f"{run}/quarantine", batch_id)
         finally:
             parsed.unpersist()
 
     drain(stream.writeStream.foreachBatch(write), f"{run}/checkpoint")
-    latest = state.latest()
-    return latest if latest is not None else spark.createDataFrame([], LATEST)
-
-
-def _line_readings(parsed: DataFrame) -> DataFrame:
-    return ingest.good_readings(parsed, ["line_id"])
-
-
-def redis_latest_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Each sensor's latest temperature as a field of hash sensor_temperature."""
-    latest = _latest_job(spark, _lines(spark, folder), "redis_latest", ingest.with_parsed,
-                         _line_readings, ["line_id"])
-    return kv.hash_entries(latest, ["o1", "o2", "o3"], "sensor_temperature")
+    latest = table.latest()
+    return (start if latest is None else latest).select("sensor", "temp")
 
 
-def jdbc_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The temperatures table after upserting each sensor's latest reading."""
-    latest = _latest_job(spark, _lines(spark, folder), "jdbc_upsert", ingest.with_parsed,
-                         lambda p: jdbc.usable_for_upsert(_line_readings(p)), ["line_id"])
-    target = read_table(spark, folder, "temperatures").select("sensor", "temp")
-    return jdbc.merge_into_table(target, latest)
+def jdbc_upsert_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """The temperatures table after upserting each sensor's latest line."""
+    order = [F.col("line_id"), F.lit(0), F.lit(0)]
+    return _upsert_job(spark, _lines(spark, folder), read_table(spark, folder, "temperatures"), run or new_run_dir(spark, "jdbc_upsert"),
+                       ingest.with_parsed, order, ["line_id", "file", "line_no", "value"])
 
 
-def feed_upsert_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+def feed_upsert_temperatures(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """The temperatures table tracking the queue's latest reading per sensor."""
-    def usable(parsed: DataFrame) -> DataFrame:
-        good = ingest.good_readings(parsed, ["record_time", "partition_id", "record_offset"])
-        return jdbc.usable_for_upsert(good).withColumn("record_time", F.unix_micros("record_time"))
-
-    latest = _latest_job(spark, _feed(spark, folder), "feed_upsert", ingest.parse_feed, usable,
-                         ["record_time", "partition_id", "record_offset"])
-    target = read_table(spark, folder, "temperatures").select("sensor", "temp")
-    return jdbc.merge_into_table(target, latest)
+    order = [F.unix_micros("record_time"), F.col("partition_id"), F.col("record_offset")]
+    return _upsert_job(spark, _feed(spark, folder), read_table(spark, folder, "temperatures"), run or new_run_dir(spark, "feed_upsert"),
+                       ingest.parse_feed, order, stream_ingest.FEED_RAW)
 
 
 TRANSFORM = T.StructType([
@@ -226,36 +259,19 @@ def transform_branches(good: DataFrame) -> DataFrame:
     ).select(*TRANSFORM.fieldNames())
 
 
-def transform_job(spark: SparkSession, folder: str) -> DataFrame:
+def transform_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Parsed lines through reduce, split, co-map, union and prefix branches,
     all written to one table partitioned by label."""
-    run = new_run_dir(spark, "transform")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = ingest.with_parsed(batch).persist()
-        try:
-            branches = transform_branches(_line_readings(parsed))
-            for label in ["high", "low", "all", "comap", "union", "custom function"]:
-                write_batch(branches.where(F.col("label") == label).drop("label"),
-                            f"{run}/out/label={label}", batch_id)
-            write_batch(ingest.bad_lines(parsed, ["line_id", "file", "line_no", "value"]),
-                        f"{run}/quarantine", batch_id)
-        finally:
-            parsed.unpersist()
-
-    drain(_lines(spark, folder).writeStream.foreachBatch(write), f"{run}/checkpoint/branches")
-
-    good_stream = ingest.good_readings(ingest.with_parsed(_lines(spark, folder)), ["line_id"])
-    reduced = keyed.stream_rolling_reduce(good_stream, 10.0, key="id", order="line_id")
+    run = run or new_run_dir(spark, "transform")
+    reduce = keyed.RollingReduce(spark, f"{run}/state", order="line_id")
 
-    def write_reduce(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("status", F.lit(None).cast("string"))
-                    .select("line_id", "id", "ts_sec", "temperature", "status"),
-                    f"{run}/out/label=reduce", batch_id)
+    def use(good: DataFrame, batch_id: int) -> None:
+        reduced = routing.labelled(reduce.apply(good, batch_id).drop("step"), "reduce")
+        branches = routing.union_all(transform_branches(good), reduced)
+        branches.write.mode("overwrite").partitionBy("label").parquet(f"{run}/out/batch={batch_id}")
 
-    drain(reduced.writeStream.foreachBatch(write_reduce), f"{run}/checkpoint/reduce")
-    return (spark.read.option("basePath", f"{run}/out").parquet(f"{run}/out")
-            .select(*TRANSFORM.fieldNames()))
+    _parsed_lines_job(spark, folder, run, use)
+    return read_batches(spark, f"{run}/out", TRANSFORM)
 
 
 JUMP_LINE = T.StructType([
@@ -264,27 +280,46 @@ JUMP_LINE = T.StructType([
 ])
 
 
-def jump_alert_job(spark: SparkSession, folder: str, trigger_interval: str | None = None) -> DataFrame:
-    """Checkpointed jump alerts over parsed lines in line order.
+def jump_alert_job(spark: SparkSession, folder: str, run: str | None = None, trigger_interval: str | None = None) -> DataFrame:
+    """Jump alerts over parsed lines in line order.
 
-    Keyed state lives in Spark's state store and commits with every
-    micro-batch; a long-running deployment sets ``trigger_interval`` (for
-    example ``"60 seconds"``) to checkpoint once a minute.
+    The carried state is committed with every micro-batch. With
+    ``trigger_interval="60 seconds"`` the job keeps running and does so once a minute.
     """
-    run = new_run_dir(spark, "jump_alert")
-    parsed = ingest.with_parsed(_lines(spark, folder))
-    good = ingest.good_readings(parsed, ["line_id"])
-    alerts = keyed.stream_jump_alert(good, 10.0, key="id", order="line_id")
-    drain(alerts.writeStream.format("parquet").option("path", f"{run}/alerts"), f"{run}/checkpoint/alerts")
-    bad = ingest.bad_lines(parsed, ["line_id", "file", "line_no", "value"])
-    drain(bad.writeStream.format("parquet").option("path", f"{run}/quarantine"),
-          f"{run}/checkpoint/quarantine")
-    return spark.read.schema(JUMP_LINE).parquet(f"{run}/alerts")
+    run = run or new_run_dir(spark, "jump_alert")
+    alerts = keyed.JumpAlerts(spark, f"{run}/state", order="line_id")
+    _parsed_lines_job(spark, folder, run, lambda good, n: write_batch(alerts.apply(good, n), f"{run}/alerts", n), trigger_interval)
+    return read_batches(spark, f"{run}/alerts", JUMP_LINE)
+
+
+def sustained_rise_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Alerts when a sensor's temperature rose and didn't fall for 10 s of processing time.
+
+    The time at which a line is processed is taken as the largest event time of
+    all lines up to it, so that a replay of the same lines gives the same
+    alerts. Deadlines that no later line of the sensor has reached stay pending.
+    """
+    run = run or new_run_dir(spark, "sustained_rise")
+    clock = VersionedTable(spark, f"{run}/clock", T.StructType([T.StructField("ts_sec", T.LongType())]))
+
+    def use(good: DataFrame, batch_id: int) -> None:
+        before = clock.before(batch_id)
+        start = before.first().ts_sec if before is not None else None
+        now = F.greatest(F.col("now"), F.lit(start).cast("long"))
+        timed = keyed_scan(good, [], ["line_id"], Scan(maxes=[("ts_sec", "now", True)]))
+        write_batch(timed.select("line_id", "id", now.alias("ts_sec"), "temperature"), f"{run}/timed", batch_id)
+        clock.write(good.agg(F.greatest(F.max("ts_sec"), F.lit(start).cast("long")).alias("ts_sec")), batch_id)
+
+    _parsed_lines_job(spark, folder, run, use)
+    timed = spark.readStream.schema(LINE_READING).option("recursiveFileLookup", True).parquet(f"{run}/timed")
+    drain(keyed.stream_sustained_rise(timed, order="line_id").writeStream.format("parquet").option("path", f"{run}/alerts"),
+          f"{run}/checkpoint-alerts")
+    return spark.read.schema(keyed.RISE_SCHEMA).parquet(f"{run}/alerts")
 
 
-def window_min_job(spark: SparkSession, folder: str) -> DataFrame:
+def window_min_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Parsed lines, 1 s watermark, minimum per 15 s window sliding every 5 s."""
-    run = new_run_dir(spark, "window_min")
+    run = run or new_run_dir(spark, "window_min")
     parsed = ingest.with_parsed(_lines(spark, folder))
     good = ingest.good_readings(parsed, ["line_id"])
     stream_windows.window_min_stream(good, run, f"{run}/checkpoint/windows", "15 seconds",
@@ -299,19 +334,19 @@ def window_min_job(spark: SparkSession, folder: str) -> DataFrame:
 WORDS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 
 
-def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+def word_count_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Word totals over all text lines, written as a table."""
-    run = new_run_dir(spark, "word_count")
+    run = run or new_run_dir(spark, "word_count")
     lines = read_table(spark, folder, "text_lines").select("line_id", "value")
     totals = aggregates.word_count(aggregates.tokenize(lines, "value"), "token")
     totals.write.mode("overwrite").parquet(f"{run}/totals")
     return spark.read.parquet(f"{run}/totals")
 
 
-def stream_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+def stream_word_count_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Running word totals over streamed lines, emitted as ``word,count`` text
     per micro-batch; the final total of a word is its last emitted count."""
-    run = new_run_dir(spark, "stream_word_count")
+    run = run or new_run_dir(spark, "stream_word_count")
     lines = stream_table(spark, folder, "text_lines").select("line_id", "value")
     counts = aggregates.word_count(aggregates.tokenize(lines, "value"), "token")
 

@@ -1,4 +1,8 @@
-"""Streaming queries over the readings table read as a stream."""
+"""Streaming queries over the readings table read as a stream.
+
+Each takes an optional ``run`` folder. A call with the folder of an earlier one
+resumes after the input that was already used; without it, a new folder is made.
+"""
 
 from __future__ import annotations
 
@@ -17,47 +21,61 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "readings").select("seq", "id", "ts_sec", "temperature")
 
 
-def _window_min(spark: SparkSession, folder: str, job: str, size: str, slide: str | None) -> DataFrame:
-    run = new_run_dir(spark, job)
+def _window_min(spark: SparkSession, folder: str, run: str | None, job: str, size: str, slide: str | None) -> DataFrame:
+    run = run or new_run_dir(spark, job)
     stream_windows.window_min_stream(_readings(spark, folder), run, f"{run}/checkpoint",
                                      size, slide, delay=1, order="seq")
     stream_windows.flush_open_windows(spark, run)
     return stream_windows.emitted_windows(spark, run)
 
 
-def stream_tumbling_min(spark: SparkSession, folder: str) -> DataFrame:
+def stream_tumbling_min(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming 10 s tumbling minima with a 1 s watermark."""
-    return _window_min(spark, folder, "stream_tumbling_min", "10 seconds", None)
+    return _window_min(spark, folder, run, "stream_tumbling_min", "10 seconds", None)
 
 
-def stream_sliding_min(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sliding_min(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming 15 s / 5 s sliding minima with a 1 s watermark."""
-    return _window_min(spark, folder, "stream_sliding_min", "15 seconds", "5 seconds")
+    return _window_min(spark, folder, run, "stream_sliding_min", "15 seconds", "5 seconds")
+
+
+JUMP = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
+    T.StructField("previous", T.DoubleType()), T.StructField("current", T.DoubleType()),
+])
+
+
+def stream_jump_alert(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Streaming jump alerts; each sensor's last reading is carried between micro-batches."""
+    run = run or new_run_dir(spark, "stream_jump_alert")
+    alerts = keyed.JumpAlerts(spark, f"{run}/state")
+    drain(_readings(spark, folder).writeStream.foreachBatch(
+        lambda batch, n: write_batch(alerts.apply(batch, n), f"{run}/alerts", n)), f"{run}/checkpoint")
+    return read_batches(spark, f"{run}/alerts", JUMP)
 
 
-def stream_jump_alert(spark: SparkSession, folder: str) -> DataFrame:
-    """Streaming jump alerts with per-sensor state."""
-    run = new_run_dir(spark, "stream_jump_alert")
-    alerts = keyed.stream_jump_alert(_readings(spark, folder), 10.0)
-    drain(alerts.writeStream.format("parquet").option("path", f"{run}/alerts"), f"{run}/checkpoint")
-    return spark.read.schema(keyed.JUMP_SCHEMA).parquet(f"{run}/alerts")
+STEPS = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("step", T.LongType()), T.StructField("seq", T.LongType()),
+    T.StructField("ts_sec", T.LongType()), T.StructField("temperature", T.DoubleType()),
+])
 
 
-def stream_rolling_reduce(spark: SparkSession, folder: str) -> DataFrame:
-    """Streaming rolling reduce with a per-sensor accumulator."""
-    run = new_run_dir(spark, "stream_rolling_reduce")
-    out = keyed.stream_rolling_reduce(_readings(spark, folder), 10.0)
-    drain(out.writeStream.format("parquet").option("path", f"{run}/steps"), f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/steps").select("id", "step", "seq", "ts_sec", "temperature")
+def stream_rolling_reduce(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Streaming rolling reduce; each sensor's steps are carried between micro-batches."""
+    run = run or new_run_dir(spark, "stream_rolling_reduce")
+    reduce = keyed.RollingReduce(spark, f"{run}/state")
+    drain(_readings(spark, folder).writeStream.foreachBatch(
+        lambda batch, n: write_batch(reduce.apply(batch, n), f"{run}/steps", n)), f"{run}/checkpoint")
+    return read_batches(spark, f"{run}/steps", STEPS)
 
 
 ROUTED = T.StructType(READINGS_SCHEMA.fields + [T.StructField("tag", T.StringType())])
 
 
-def stream_high_low_routing(spark: SparkSession, folder: str) -> DataFrame:
+def stream_high_low_routing(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Each streamed reading tagged high or low; the branches go to separate
     outputs from one read of each micro-batch."""
-    run = new_run_dir(spark, "stream_high_low_routing")
+    run = run or new_run_dir(spark, "stream_high_low_routing")
     tagged = routing.split_tag(_readings(spark, folder), 30.0)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -72,10 +90,10 @@ def stream_high_low_routing(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{run}/high", ROUTED).unionByName(read_batches(spark, f"{run}/low", ROUTED))
 
 
-def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedup_readings(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Repeated deliveries dropped on the readings stream (seen seq values are
     kept in the state store)."""
-    run = new_run_dir(spark, "stream_dedup")
+    run = run or new_run_dir(spark, "stream_dedup")
     dedup = _readings(spark, folder).dropDuplicates(["seq"])
     drain(dedup.writeStream.format("parquet").option("path", f"{run}/readings"), f"{run}/checkpoint")
     return spark.read.schema(READINGS_SCHEMA).parquet(f"{run}/readings").select(
@@ -109,14 +127,14 @@ FROM readings
 """
 
 
-def stream_sustained_rise_event(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sustained_rise_event(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Streaming sustained-rise alerts on each sensor's event clock.
 
     Timers fire when a later reading of the sensor reaches their deadline, so
     the output is the batch ``sustained_rise`` without the timers still
     pending when input stops.
     """
-    run = new_run_dir(spark, "stream_sustained_rise")
+    run = run or new_run_dir(spark, "stream_sustained_rise")
     alerts_df = keyed.stream_sustained_rise(_readings(spark, folder), 10)
     drain(alerts_df.writeStream.format("parquet").option("path", f"{run}/alerts"), f"{run}/checkpoint")
     return spark.read.schema(keyed.RISE_SCHEMA).parquet(f"{run}/alerts")

@@ -47,12 +47,15 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Reads ``spark.checkpoint.dir`` from the session; if it is unset, makes a
-    private local folder and registers it as the checkpoint directory.
+    private folder for a ``local`` master and registers it as the checkpoint
+    directory; other masters need the setting.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="heatline-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -1,26 +1,23 @@
 """Relational upsert of the latest value per key.
 
 Per micro-batch, Spark reduces the input to one row per key, writes those rows
-to a staging table over JDBC in parallel, and issues one ``MERGE`` that
-updates matching target rows and inserts missing keys. Re-running a batch
+to a staging table over JDBC in parallel, and updates matching target rows and
+inserts missing keys in one transaction. Re-running a batch
 writes the same values again, so replays leave the target unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatline.operators.readings import latest_by
 
 
-def usable_for_upsert(readings: DataFrame, max_key_len: int = 20, key: str = "id",
-                      value: str = "temperature") -> DataFrame:
-    """Rows a ``varchar(max_key_len)``/``double not null`` table can hold:
-    finite values and keys no longer than ``max_key_len``."""
-    v = F.col(value)
-    return readings.where(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-                          & (F.length(key) <= max_key_len))
+def fits_table(key: Column, value: Column, max_key_len: int = 20) -> Column:
+    """Whether a ``varchar(max_key_len)``/``double not null`` table can hold the
+    pair: a finite value and a key no longer than ``max_key_len``."""
+    return F.coalesce(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))) & (F.length(key) <= max_key_len), F.lit(False))
 
 
 def latest_values(readings: DataFrame, order: list[str], key: str = "id",
@@ -29,38 +26,46 @@ def latest_values(readings: DataFrame, order: list[str], key: str = "id",
     return latest_by(readings, key, order, [*order, value])
 
 
-def merge_into_table(target: DataFrame, latest: DataFrame, target_key: str = "sensor",
-                     target_value: str = "temp", key: str = "id", value: str = "temperature") -> DataFrame:
-    """The target after the upsert, as a DataFrame.
+def upsert(target: DataFrame, latest: DataFrame, order: list[str], target_key: str = "sensor",
+           target_value: str = "temp", key: str = "id", value: str = "temperature") -> DataFrame:
+    """The target after the upsert, as a DataFrame with the same columns.
 
     Every target row whose key was read takes the new value (duplicates
-    included); keys with no target row gain one; other rows stay.
+    included) unless a reading later by ``order`` has set it; keys with no
+    target row gain one; other rows stay.
     """
-    new = latest.select(F.col(key).alias("_k"), F.col(value).alias("_v"))
-    updated = (target.join(new, target[target_key] == new["_k"], "left")
-               .select(target[target_key], F.coalesce(F.col("_v"), target[target_value]).alias(target_value)))
-    inserted = (new.join(target.select(target_key).distinct(), new["_k"] == F.col(target_key), "left_anti")
-                .select(F.col("_k").alias(target_key), F.col("_v").alias(target_value)))
-    return updated.unionByName(inserted)
+    new = latest.select(F.col(key).alias("_k"), F.col(value).alias("_v"), *[F.col(o).alias(f"_{o}") for o in order])
+    newer = F.col("_k").isNotNull() & (F.col(order[0]).isNull() | (F.struct(*[f"_{o}" for o in order]) > F.struct(*order)))
+    columns = {target_value: "_v"} | {o: f"_{o}" for o in order}
+    return target.join(new, F.col(target_key) == F.col("_k"), "full").select(
+        F.coalesce(target_key, "_k").alias(target_key),
+        *[F.when(newer, F.col(n)).otherwise(F.col(c)).alias(c) for c, n in columns.items()])
+
+
+def upsert_statements(table: str, staging: str, key: str = "sensor", value: str = "temp") -> list[str]:
+    """MySQL statements that update the rows of staged keys and insert the keys that have none."""
+    return [
+        f"UPDATE {table} t JOIN {staging} s ON t.{key} = s.{key} SET t.{value} = s.{value}",
+        f"INSERT INTO {table} ({key}, {value}) SELECT s.{key}, s.{value} FROM {staging} s "
+        f"LEFT JOIN {table} t ON t.{key} = s.{key} WHERE t.{key} IS NULL",
+    ]
 
 
 def jdbc_upsert(latest: DataFrame, url: str, table: str, staging: str, properties: dict,
                 target_key: str = "sensor", target_value: str = "temp",
                 key: str = "id", value: str = "temperature") -> None:
-    """Stage one row per key over JDBC, then update-or-insert in one MERGE."""
+    """Stage one row per key over JDBC, then update and insert in one transaction."""
     (latest.select(F.col(key).alias(target_key), F.col(value).alias(target_value))
      .write.mode("overwrite").jdbc(url, staging, properties=properties))
-    statement = (
-        f"MERGE INTO {table} t USING {staging} s ON t.{target_key} = s.{target_key} "
-        f"WHEN MATCHED THEN UPDATE SET {target_value} = s.{target_value} "
-        f"WHEN NOT MATCHED THEN INSERT ({target_key}, {target_value}) "
-        f"VALUES (s.{target_key}, s.{target_value})")
     jvm = latest.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k, v in properties.items():
         props.setProperty(k, v)
     conn = jvm.java.sql.DriverManager.getConnection(url, props)
     try:
-        conn.createStatement().executeUpdate(statement)
+        conn.setAutoCommit(False)
+        for statement in upsert_statements(table, staging, target_key, target_value):
+            conn.createStatement().executeUpdate(statement)
+        conn.commit()
     finally:
         conn.close()

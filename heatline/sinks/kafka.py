@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from heatline.functions.render import sensor_reading_text
 
@@ -15,14 +14,11 @@ def relay_records(readings: DataFrame, keep: tuple[str, ...] = ("partition_id",
     return readings.select(*keep, value.alias("value"))
 
 
-def kafka_writer(records: DataFrame, bootstrap_servers: str, topic: str) -> DataStreamWriter:
-    """A stream writer publishing ``value`` to ``topic`` without a key.
+def publish(records: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish ``value`` of a micro-batch's records to ``topic`` without a key.
 
-    Delivery is at-least-once: a micro-batch replayed after a failure can
-    publish some records again. Needs the Spark Kafka connector on the
-    classpath.
+    Delivery is at-least-once: a micro-batch repeated after a failure is
+    published again. Needs the Spark Kafka connector on the classpath.
     """
-    return (records.select(F.col("value").cast("string").alias("value"))
-            .writeStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("topic", topic))
+    (records.select(F.col("value").cast("string").alias("value")).write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).save())

@@ -34,17 +34,17 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table as a file stream; each new part file is new input.
+                 max_bytes_per_trigger: int = 16 << 30) -> DataFrame:
+    """The same table as a file stream; each new part file is new input, oldest first.
+
+    A micro-batch takes whole files up to ``max_bytes_per_trigger``.
 
     A single-file table is streamed from its folder with a glob filter, since a
     file stream needs a directory.
     """
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

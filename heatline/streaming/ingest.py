@@ -32,15 +32,14 @@ def _split_writer(good_dir: str, bad_dir: str, parse, good_cols: list[str], bad_
 
 def ingest_lines(lines: DataFrame, out_dir: str, checkpoint: str,
                  key_cols: tuple[str, ...] = ("line_id",),
-                 raw_cols: tuple[str, ...] = ("line_id", "file", "line_no", "value"),
-                 timeout: float = 1800) -> StreamingQuery:
+                 raw_cols: tuple[str, ...] = ("line_id", "file", "line_no", "value")) -> StreamingQuery:
     """Parse a stream of lines into ``<out_dir>/readings`` (``key_cols`` plus
     ``id, ts_sec, temperature``) and ``<out_dir>/quarantine`` (``raw_cols``).
     """
     writer = lines.writeStream.foreachBatch(_split_writer(
         f"{out_dir}/readings", f"{out_dir}/quarantine", ingest.with_parsed,
         list(key_cols), list(raw_cols)))
-    return drain(writer, checkpoint, timeout)
+    return drain(writer, checkpoint)
 
 
 FEED_KEY = ["partition_id", "record_offset", "record_time"]
@@ -48,7 +47,7 @@ FEED_RAW = ["topic", "partition_id", "record_offset", "record_time", "value"]
 
 
 def ingest_feed(records: DataFrame, out_dir: str, checkpoint: str,
-                topic: str = "sensor.readings", timeout: float = 1800) -> StreamingQuery:
+                topic: str = "sensor.readings") -> StreamingQuery:
     """Parse queue records of ``topic`` into ``<out_dir>/readings`` and
     quarantine null, undecodable and unparsable records with their topic,
     partition and offset. Output rows are keyed by (partition, offset), so
@@ -59,7 +58,7 @@ def ingest_feed(records: DataFrame, out_dir: str, checkpoint: str,
 
     writer = records.writeStream.foreachBatch(_split_writer(
         f"{out_dir}/readings", f"{out_dir}/quarantine", parse, FEED_KEY, FEED_RAW))
-    return drain(writer, checkpoint, timeout)
+    return drain(writer, checkpoint)
 
 
 def raw_sources(lines: DataFrame, records: DataFrame, topic: str = "sensor.readings") -> DataFrame:
@@ -78,10 +77,9 @@ def raw_sources(lines: DataFrame, records: DataFrame, topic: str = "sensor.readi
     return reduce(DataFrame.unionByName, [file_rows, feed_rows])
 
 
-def write_raw_sources(lines: DataFrame, records: DataFrame, out_dir: str, checkpoint: str,
-                      timeout: float = 1800) -> StreamingQuery:
+def write_raw_sources(lines: DataFrame, records: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
     """Stream both sources into one parquet table partitioned by label (the
     file sink's commit log makes each micro-batch land exactly once)."""
     writer = (raw_sources(lines, records).writeStream.format("parquet")
               .option("path", out_dir).partitionBy("label"))
-    return drain(writer, checkpoint, timeout)
+    return drain(writer, checkpoint)

@@ -1,150 +1,89 @@
-"""Per-sensor stateful stream operators on Spark's state store.
-
-Each operator is a ``StatefulProcessor`` run with
-``groupBy(key).transformWithStateInPandas``: Spark shuffles rows by key,
-hands every key's rows of a micro-batch to Python as Arrow batches, and keeps
-the per-key value state in its (RocksDB) state store, committed with the
-micro-batch. Rows of one key are sorted by the order column inside the
-micro-batch, so results follow arrival order whatever the batch boundaries,
-as long as the source delivers in that order.
+"""Per-sensor stream operators.
+
+``JumpAlerts`` and ``RollingReduce`` work on micro-batches with the batch
+operators, so a busy sensor's rows are spread over tasks, and carry one row per
+sensor from batch to batch in a versioned table. Sustained rises need timers
+and keep their state in Spark's state store.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from heatline.operators.alerts import jump_alert
+from heatline.operators.scan import Scan, keyed_scan
 from heatline.session import ship_package
+from heatline.streaming.runner import VersionedTable, write_batch
 
-JUMP_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("id", T.StringType()),
-    T.StructField("previous", T.DoubleType()),
-    T.StructField("current", T.DoubleType()),
-])
 
-REDUCE_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("step", T.LongType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("ts_sec", T.LongType()),
-    T.StructField("temperature", T.DoubleType()),
-    T.StructField("temp_is_null", T.BooleanType()),
-])
+class JumpAlerts:
+    """Jump alerts over micro-batches that arrive in the order of ``order``.
 
+    The last reading of each sensor is carried under ``root``. Rows that come
+    after a later reading of their sensor was used, which are repeated or late
+    deliveries, raise no alert; they are written to ``<root>/behind``.
+    """
 
-def _rows(rows: Iterator[pd.DataFrame], order: str) -> pd.DataFrame:
-    pdf = pd.concat(list(rows), ignore_index=True)
-    return pdf.sort_values(order, kind="stable").reset_index(drop=True)
-
-
-class JumpAlertProcessor(StatefulProcessor):
-    """Alert when a reading differs from the key's previous one by more than
-    ``threshold``. State: the last order value and reading. Copies of an
-    order value already seen are skipped."""
-
-    def __init__(self, threshold: float = 10.0, initial: float | None = None,
-                 order: str = "seq", out_order: str = "seq"):
+    def __init__(self, spark: SparkSession, root: str, threshold: float = 10.0, order: str = "seq"):
+        self.root = root
         self.threshold = threshold
-        self.initial = initial
         self.order = order
-        self.out_order = out_order
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.last = handle.getValueState("last", "ord long, value double")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows, self.order).drop_duplicates(self.order)
-        if self.last.exists():
-            last_ord, last_val = self.last.get()
-            pdf = pdf[pdf[self.order] > last_ord]
-            seed, has_seed = last_val, True
-        else:
-            seed, has_seed = (self.initial, True) if self.initial is not None else (np.nan, False)
-        if pdf.empty:
-            return
-        cur = pdf["temperature"].to_numpy(dtype="float64")
-        prev = np.concatenate([[seed if seed is not None else np.nan], cur[:-1]])
-        valid = np.ones(len(cur), dtype=bool)
-        valid[0] = has_seed
-        with np.errstate(invalid="ignore"):
-            diff = np.abs(cur - prev)
-            hit = valid & ~np.isnan(diff) & (diff > self.threshold)
-        self.last.update((int(pdf[self.order].iloc[-1]), float(cur[-1])))
-        if hit.any():
-            yield pd.DataFrame({self.out_order: pdf[self.order].to_numpy()[hit],
-                                "id": key[0], "previous": prev[hit], "current": cur[hit]})
-
-    def close(self) -> None:
-        pass
-
-
-class RollingReduceProcessor(StatefulProcessor):
-    """The rolling reduce: step n carries the first time plus n - 1 and the
-    n-th value plus ``add``. State: rows seen and the first time. Every row
-    counts, copies included."""
-
-    def __init__(self, add: float = 10.0, order: str = "seq"):
+        self.last = VersionedTable(spark, f"{root}/last", T.StructType([
+            T.StructField("id", T.StringType()), T.StructField(order, T.LongType()),
+            T.StructField("temperature", T.DoubleType())]))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The alerts of ``batch``: ``<order>, id, previous, current``."""
+        rows = batch.where("temperature is not null").select("id", self.order, "temperature")
+        last = self.last.before(batch_id)
+        if last is not None:
+            seen = last.select("id", F.col(self.order).alias("_seen"))
+            rows = rows.join(seen, "id", "left")
+            new = F.col("_seen").isNull() | (F.col(self.order) > F.col("_seen"))
+            write_batch(rows.where(~new).drop("_seen"), f"{self.root}/behind", batch_id)
+            rows = rows.where(new).drop("_seen").unionByName(last)
+        latest = rows.groupBy("id").agg(F.max(self.order).alias(self.order),
+                                        F.max_by("temperature", self.order).alias("temperature"))
+        self.last.write(latest, batch_id)
+        return jump_alert(rows, self.threshold, order=self.order)
+
+
+class RollingReduce:
+    """The rolling reduce over micro-batches: step n carries the first time plus
+    n - 1 and the n-th value plus ``add``. Every row counts, copies included.
+    The steps and the first time of each sensor are carried under ``root``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, add: float = 10.0, order: str = "seq"):
         self.add = add
         self.order = order
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.acc = handle.getValueState("acc", "n long, first_ts long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        pdf = _rows(rows, self.order)
-        if pdf.empty:
-            return
-        n0, first_ts = self.acc.get() if self.acc.exists() else (0, int(pdf["ts_sec"].iloc[0]))
-        steps = np.arange(n0 + 1, n0 + len(pdf) + 1, dtype="int64")
-        raw = pdf["temperature"].to_numpy(dtype="float64")
-        temps = raw + self.add
-        if n0 == 0:
-            temps[0] = raw[0]
-        self.acc.update((int(steps[-1]), int(first_ts)))
-        yield pd.DataFrame({"id": key[0], "step": steps, self.order: pdf[self.order].to_numpy(),
-                            "ts_sec": first_ts + steps - 1, "temperature": temps,
-                            "temp_is_null": pdf["temp_is_null"].to_numpy()})
-
-    def close(self) -> None:
-        pass
-
-
-def stream_jump_alert(readings: DataFrame, threshold: float = 10.0, initial: float | None = None,
-                      key: str = "id", order: str = "seq") -> DataFrame:
-    """Streaming jump alert; equal to the batch ``jump_alert`` on ordered input."""
-    schema = JUMP_SCHEMA if order == "seq" else T.StructType(
-        [T.StructField(order, T.LongType())] + JUMP_SCHEMA.fields[1:])
-    ship_package(readings.sparkSession)
-    return (readings.where(readings["temperature"].isNotNull())
-            .select(order, key, "temperature")
-            .groupBy(key)
-            .transformWithStateInPandas(JumpAlertProcessor(threshold, initial, order, order),
-                                        outputStructType=schema, outputMode="Append", timeMode="None"))
-
-
-def stream_rolling_reduce(readings: DataFrame, add: float = 10.0, key: str = "id",
-                          order: str = "seq") -> DataFrame:
-    """Streaming rolling reduce; one output row per input row."""
-    schema = REDUCE_SCHEMA if order == "seq" else T.StructType(
-        [f if f.name != "seq" else T.StructField(order, T.LongType()) for f in REDUCE_SCHEMA.fields])
-    ship_package(readings.sparkSession)
-    # Arrow hands pandas both null and NaN as NaN; a flag keeps them apart.
-    out = (readings.select(order, key, "ts_sec", "temperature",
-                           F.col("temperature").isNull().alias("temp_is_null"))
-           .groupBy(key)
-           .transformWithStateInPandas(RollingReduceProcessor(add, order),
-                                       outputStructType=schema, outputMode="Append", timeMode="None"))
-    temp = F.when(F.col("temp_is_null"), F.lit(None).cast("double")) \
-        .when(F.isnan("temperature") | F.col("temperature").isNull(), F.lit(float("nan"))) \
-        .otherwise(F.col("temperature"))
-    return out.withColumn("temperature", temp).drop("temp_is_null")
+        self.done = VersionedTable(spark, root, T.StructType([
+            T.StructField("id", T.StringType()), T.StructField("steps", T.LongType()),
+            T.StructField("first_ts", T.LongType())]))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """One row per row of ``batch``: ``id, step, <order>, ts_sec, temperature``."""
+        rows = batch.select("id", self.order, "ts_sec", "temperature")
+        own = rows.groupBy("id").agg(F.count(F.lit(1)).alias("own"), F.min_by("ts_sec", self.order).alias("own_ts"))
+        done = self.done.before(batch_id)
+        if done is None:
+            done = rows.sparkSession.createDataFrame([], self.done.schema)
+        steps = F.coalesce("steps", F.lit(0))
+        self.done.write(own.join(done, "id", "full").select(
+            "id", (steps + F.coalesce("own", F.lit(0))).alias("steps"),
+            F.coalesce("first_ts", "own_ts").alias("first_ts")), batch_id)
+        scanned = keyed_scan(rows, ["id"], [self.order], Scan(count="own", firsts=[("ts_sec", "own_ts")]))
+        step = steps + F.col("own")
+        temperature = F.when(step == 1, F.col("temperature")).otherwise(F.col("temperature") + self.add)
+        return scanned.join(done, "id", "left").select(
+            "id", step.alias("step"), self.order,
+            (F.coalesce("first_ts", "own_ts") + step - 1).alias("ts_sec"), temperature.alias("temperature"))
 
 
 class SustainedRiseProcessor(StatefulProcessor):
@@ -163,7 +102,7 @@ class SustainedRiseProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         from heatline.operators.alerts import RiseTimer
-        pdf = _rows(rows, self.order).drop_duplicates(self.order)
+        pdf = pd.concat(list(rows)).sort_values(self.order, kind="stable").drop_duplicates(self.order)
         prev, due, clock = self.st.get() if self.st.exists() else (0.0, None, None)
         timer = RiseTimer(self.delay, zero_resets=True)
         timer.due = due

@@ -49,7 +49,7 @@ def _min_windows(df: DataFrame) -> DataFrame:
 def window_min_stream(stream: DataFrame, out_dir: str, checkpoint: str,
                       size: str | int, slide: str | int | None = None, delay: int = 1,
                       key: str = "id", order: str = "seq", seconds: str = "ts_sec",
-                      value: str = "temperature", timeout: float = 1800) -> StreamingQuery:
+                      value: str = "temperature") -> StreamingQuery:
     """Run the windowed minimum over ``stream``; closed windows go to
     ``<out_dir>/windows``. Call ``flush_open_windows`` once input has ended."""
     spark = stream.sparkSession
@@ -87,7 +87,7 @@ def window_min_stream(stream: DataFrame, out_dir: str, checkpoint: str,
         finally:
             merged.unpersist()
 
-    return drain(stream.writeStream.foreachBatch(process), checkpoint, timeout)
+    return drain(stream.writeStream.foreachBatch(process), checkpoint)
 
 
 def flush_open_windows(spark: SparkSession, out_dir: str) -> None:

@@ -8,11 +8,12 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
-from heatline.operators import alerts, aggregates, ingest as ingest_ops
+from heatline.operators import alerts, ingest as ingest_ops
+from heatline.plans import jobs, streams
 from heatline.sources.tables import READINGS_SCHEMA
 from heatline.streaming import ingest, keyed
 from heatline.streaming import windows as stream_windows
-from heatline.streaming.runner import drain, read_batches
+from heatline.streaming.runner import drain, read_batches, write_batch
 from sql_compare import compare, duck
 
 
@@ -40,30 +41,76 @@ def stream_of(spark, d, schema):
 
 def test_jump_alert_stream_equals_batch(spark, data_dir, readings_chunks):
     out = tempfile.mkdtemp(prefix="jump-")
-    s = stream_of(spark, readings_chunks, READINGS_SCHEMA)
-    q = drain(keyed.stream_jump_alert(s).writeStream.format("parquet").option("path", f"{out}/a"),
-              f"{out}/cp")
+    step = keyed.JumpAlerts(spark, f"{out}/state")
+    q = drain(stream_of(spark, readings_chunks, READINGS_SCHEMA).writeStream.foreachBatch(
+        lambda batch, n: write_batch(step.apply(batch, n), f"{out}/a", n)), f"{out}/cp")
     assert len(q.recentProgress) >= 4
-    got = sorted(map(tuple, spark.read.parquet(f"{out}/a").collect()))
+    got = sorted(map(tuple, read_batches(spark, f"{out}/a", streams.JUMP).collect()))
     batch = alerts.jump_alert(spark.read.parquet(f"{data_dir}/sf0.01/readings.parquet"))
     assert got == sorted(map(tuple, batch.collect()))
 
 
-def test_rolling_reduce_stream_equals_batch(spark, data_dir, readings_chunks):
-    out = tempfile.mkdtemp(prefix="reduce-")
-    s = stream_of(spark, readings_chunks, READINGS_SCHEMA)
-    drain(keyed.stream_rolling_reduce(s).writeStream.format("parquet").option("path", f"{out}/a"),
-          f"{out}/cp")
-    got = spark.read.parquet(f"{out}/a").select("id", "step", "seq", "ts_sec", "temperature")
-    batch = aggregates.rolling_reduce(spark.read.parquet(f"{data_dir}/sf0.01/readings.parquet"))
-    key = lambda r: (r[0], r[1])
-    g = sorted((tuple(r) for r in got.collect()), key=key)
-    b = sorted((tuple(r) for r in batch.select("id", "step", "seq", "ts_sec", "temperature").collect()),
-               key=key)
-    assert len(g) == len(b)
-    for x, y in zip(g, b):
-        assert x[:4] == y[:4]
-        assert (x[4] is None and y[4] is None) or x[4] == y[4] or (x[4] != x[4] and y[4] != y[4])
+def halves(spark, data_dir, table, order, tmp_path):
+    """A folder with the first half of a table, and a function that adds the rest."""
+    target = f"{tmp_path}/{table}.parquet"
+    source = f"{data_dir}/sf0.001/{table}.parquet"
+    chunked(source, order, 2, target, 0, 1)
+    return lambda: chunked(source, order, 2, target, 1, 2)
+
+
+@pytest.mark.parametrize("query,table,order", [
+    (streams.stream_jump_alert, "readings", "seq"), (streams.stream_rolling_reduce, "readings", "seq"),
+    (jobs.jump_alert_job, "sensor_lines", "line_id"), (jobs.transform_job, "sensor_lines", "line_id"),
+    (jobs.landing_ingest_job, "sensor_lines", "line_id"), (jobs.feed_ingest_job, "sensor_feed", "record_time"),
+    (jobs.stream_word_count_job, "text_lines", "line_id"), (jobs.redis_latest_job, "sensor_lines", "line_id"),
+    (jobs.jdbc_upsert_job, "sensor_lines", "line_id"), (jobs.feed_upsert_temperatures, "sensor_feed", "record_time"),
+    (jobs.kafka_relay_job, "sensor_feed", "record_time"), (jobs.sustained_rise_job, "sensor_lines", "line_id"),
+])
+def test_stopped_job_resumes_with_the_result_of_one_run(spark, data_dir, tmp_path, query, table, order):
+    os.symlink(f"{data_dir}/sf0.001/temperatures.parquet", f"{tmp_path}/temperatures.parquet")
+    add_rest = halves(spark, data_dir, table, order, tmp_path)
+    query(spark, str(tmp_path), run=f"{tmp_path}/run").count()
+    add_rest()
+    resumed = sorted(map(repr, query(spark, str(tmp_path), run=f"{tmp_path}/run").collect()))
+    assert resumed == sorted(map(repr, query(spark, f"{data_dir}/sf0.001").collect()))
+
+
+@pytest.mark.parametrize("query,table", [(jobs.jdbc_upsert_job, "sensor_lines"), (jobs.feed_upsert_temperatures, "sensor_feed")])
+def test_upsert_jobs_quarantine_what_they_cannot_store(spark, data_dir, tmp_path, query, table):
+    query(spark, f"{data_dir}/sf0.01", run=str(tmp_path))
+    bad = spark.read.parquet(f"{tmp_path}/quarantine")
+    rows = spark.read.parquet(f"{data_dir}/sf0.01/{table}.parquet")
+    parsed = ingest_ops.with_parsed(rows) if table == "sensor_lines" else ingest_ops.parse_feed(rows)
+    kept = parsed.where("_parsed is not null and not isnan(_parsed.temperature) "
+                        "and abs(_parsed.temperature) < double('inf') and length(_parsed.id) <= 20")
+    assert bad.count() + kept.count() == parsed.count()
+    assert {r.reason for r in bad.select("reason").distinct().collect()} == {"not a reading", "not storable"}
+
+
+def test_late_deliveries_are_kept_aside(spark, tmp_path):
+    step = keyed.JumpAlerts(spark, str(tmp_path))
+    first = spark.createDataFrame([(5, "a", 0, 10.0)], READINGS_SCHEMA)
+    late = spark.createDataFrame([(3, "a", 0, 50.0), (6, "a", 0, 30.0)], READINGS_SCHEMA)
+    assert step.apply(first, 0).count() == 0
+    for _ in range(2):  # a repeated micro-batch gives the same alerts
+        assert [tuple(r) for r in step.apply(late, 1).collect()] == [(6, "a", 10.0, 30.0)]
+    assert [r.seq for r in spark.read.parquet(f"{tmp_path}/behind").collect()] == [3]
+
+
+def test_records_reach_the_given_delivery(spark, data_dir, tmp_path):
+    for name, query in (("a", jobs.search_index_job), ("b", jobs.redis_latest_job), ("c", jobs.kafka_relay_job)):
+        wrote = query(spark, f"{data_dir}/sf0.001", deliver=lambda rows: rows.write.mode("append").parquet(f"{tmp_path}/{name}"))
+        assert sorted(map(repr, spark.read.parquet(f"{tmp_path}/{name}").collect())) == sorted(map(repr, wrote.collect()))
+
+
+def test_keyed_streams_run_with_the_default_state_store(spark, data_dir):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        assert streams.stream_sustained_rise_event(spark, f"{data_dir}/sf0.001").count() > 0
+    finally:
+        spark.conf.set(key, before)
 
 
 @pytest.mark.parametrize("size,slide", [(10, None), (15, 5)])
