@@ -32,6 +32,8 @@ FILTERS = 12
 #: Labelled documents per language to learn from, and the characters taken from each.
 SAMPLE = 400
 SAMPLE_CHARS = 1024
+#: Language counts are broadcast up to this many languages.
+LANGUAGES = 10_000
 #: Bytes as the network sees them: A-Z in lower case, every other ASCII byte that is no letter as a blank.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
@@ -132,12 +134,16 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
 
     The sample is the documents whose ids have the smallest hashes, and of a
     long one ``SAMPLE_CHARS`` characters from a place that also follows from
-    the hash. What reaches the driver is therefore bounded.
+    the hash. What reaches the driver is therefore bounded. Each language is
+    first thinned out to a few times its sample, so that picking the smallest
+    hashes stays a small job for any number of documents.
     """
     text, lot = F.col(text_col), F.xxhash64(F.col(id_col))
     start = F.pmod(lot, F.greatest(F.lit(1), F.length(text) - SAMPLE_CHARS)).cast("int") + 1
-    rows = labelled.where(text.isNotNull() & F.col(lang_col).isNotNull()).select(
-        F.col(lang_col).alias("lang"), lot.alias("lot"), F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("text"))
+    labelled = labelled.where(text.isNotNull() & F.col(lang_col).isNotNull())
+    counts = labelled.groupBy(F.col(lang_col).alias("lang")).agg((F.lit(2.0**63) * 4 * SAMPLE / F.count(F.lit(1))).alias("reach"))
+    rows = labelled.select(F.col(lang_col).alias("lang"), lot.alias("lot"), F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("text"))
+    rows = rows.join(F.broadcast(counts) if counts.count() <= LANGUAGES else counts, "lang").where(F.col("lot") + 2.0**63 <= 2 * F.col("reach"))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text"))
     sample = rows.withColumn("n", first).where(F.col("n") <= SAMPLE).orderBy("lang", "n").collect()
     sample = [(r["text"], r["lang"]) for r in sample if has_letter(r["text"])]
