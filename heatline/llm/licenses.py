@@ -11,10 +11,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatline.llm.common import materialize
+
 #: Usual notices, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
@@ -53,13 +57,13 @@ class Vectors:
     def signals(self, least_cosine: float) -> list[str]:
         """Words of which a statement must hold at least one to reach ``least_cosine`` with any template.
 
-        A template's most shared words are left out for as long as their
-        weights alone can't reach that cosine.
+        A template's shortest words, which most text has too, are left out for
+        as long as their weights alone can't reach that cosine.
         """
         found = set()
         for weights in self.templates:
             left, total = set(weights), 0.0
-            for word in sorted(weights, key=lambda w: (self.idf[w], w)):
+            for word in sorted(weights, key=lambda w: (len(w), w)):
                 total += weights[word] ** 2
                 if total >= least_cosine ** 2:
                     break
@@ -67,19 +71,34 @@ class Vectors:
             found |= left
         return sorted(found)
 
+    def can_match(self, words: Column, least_cosine: float) -> Column:
+        """Whether ``words`` has so many words of a template that the cosine can be reached."""
+        enough = []
+        for weights in self.templates:
+            reached = accumulate(sorted((w * w for w in weights.values()), reverse=True))
+            least = 1 + sum(total < least_cosine ** 2 for total in reached)
+            enough.append(F.size(F.array_intersect(words, F.array(*map(F.lit, sorted(weights))))) >= least)
+        return reduce(Column.__or__, enough)
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+
 
 def _statements(files: DataFrame, vectors: Vectors, least_cosine: float) -> DataFrame:
     """``(path, unit, text)`` of the lines, and of whole licence files as unit -1, that can match a template."""
     signal = rf"(?i)(?<![a-z0-9])(?:{'|'.join(vectors.signals(least_cosine))})(?![a-z0-9])"
     lines = files.select("path", F.posexplode(F.split("text", "\n")).alias("unit", "text"))
     whole = files.where(F.substring_index("path", "/", -1).rlike(LICENSE_FILE)).select("path", F.lit(-1).alias("unit"), "text")
-    return lines.unionByName(whole).where(F.col("text").rlike(signal))
+    units = lines.unionByName(whole).where(F.col("text").rlike(signal))
+    # The array of one element gives the words a name, so that they are found once per statement.
+    return units.where(F.exists(F.array(_words(F.col("text"))), lambda words: vectors.can_match(words, least_cosine)))
 
 
 def _own_licenses(files: DataFrame, templates: dict[str, list[str]], least_cosine: float) -> DataFrame:
     """``(path, license, similarity)`` of the files with a statement, by their best one."""
     vectors = Vectors(templates)
-    words = _statements(files, vectors, least_cosine).select("path", "unit", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("word"))
+    words = _statements(files, vectors, least_cosine).select("path", "unit", F.explode(_words(F.col("text"))).alias("word"))
     terms = words.groupBy("path", "unit", "word").count()
     known = F.array(*(F.struct(F.lit(word).alias("word"), F.lit(idf).alias("idf"), F.array(*(F.lit(t.get(word, 0.0)) for t in vectors.templates)).alias("weights"))
                       for word, idf in vectors.idf.items()))
@@ -108,7 +127,7 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
     licence. If a directory has several licence files, the best match counts.
     """
     rows = files.select(F.coalesce(path_col, F.lit("")).alias("path"), F.col(text_col).alias("text"))
-    own = _own_licenses(rows, templates or TEMPLATES, least_cosine)
+    own = materialize(_own_licenses(rows, templates or TEMPLATES, least_cosine), "own-licenses")
     in_directory = own.where(F.substring_index("path", "/", -1).rlike(LICENSE_FILE)).groupBy(_parent(F.col("path")).alias("directory")).agg(
         F.max(F.struct("similarity", "license")).alias("given"))
 
