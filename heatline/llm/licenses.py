@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 from functools import reduce
 from itertools import accumulate
 
@@ -86,28 +87,47 @@ def _words(text: Column) -> Column:
 
 
 def _statements(files: DataFrame, vectors: Vectors, least_cosine: float) -> DataFrame:
-    """``(path, unit, text)`` of the lines, and of whole licence files as unit -1, that can match a template."""
+    """``(path, words)`` of the lines, and of whole licence files, that can match a template."""
     signal = rf"(?i)(?<![a-z0-9])(?:{'|'.join(vectors.signals(least_cosine))})(?![a-z0-9])"
-    lines = files.select("path", F.posexplode(F.split("text", "\n")).alias("unit", "text"))
-    whole = files.where(F.substring_index("path", "/", -1).rlike(LICENSE_FILE)).select("path", F.lit(-1).alias("unit"), "text")
+    lines = files.select("path", F.explode(F.split("text", "\n")).alias("text"))
+    whole = files.where(F.substring_index("path", "/", -1).rlike(LICENSE_FILE)).select("path", "text")
     units = lines.unionByName(whole).where(F.col("text").rlike(signal))
     # The array of one element gives the words a name, so that they are found once per statement.
-    return units.where(F.exists(F.array(_words(F.col("text"))), lambda words: vectors.can_match(words, least_cosine)))
+    words = F.array_sort(_words(F.col("text")))
+    return units.where(F.exists(F.array(words), lambda w: vectors.can_match(w, least_cosine))).select("path", words.alias("words"))
+
+
+def _lookup(values: dict[str, float], word: Column, other: float) -> Column:
+    return F.coalesce(F.try_element_at(F.create_map(*(F.lit(x) for pair in values.items() for x in pair)), word), F.lit(other))
+
+
+def _adder(products: dict[str, float]) -> Callable[[Column, Column], Column]:
+    return lambda total, word: total + _lookup(products, word, 0.0)
+
+
+def _squared_norm(words: Column, vectors: Vectors) -> Column:
+    """Of the TF-IDF vector of sorted words: each further copy of a word adds the next odd number of squares."""
+    squares = {word: idf ** 2 for word, idf in vectors.idf.items()}
+
+    def add(done: Column, word: Column) -> Column:
+        copies = F.when(word == done["word"], done["copies"] + 1).otherwise(1)
+        return F.struct(word.alias("word"), copies.alias("copies"),
+                        (done["total"] + (2 * copies - 1) * _lookup(squares, word, vectors.other ** 2)).alias("total"))
+
+    start = F.struct(F.lit("").alias("word"), F.lit(0).alias("copies"), F.lit(0.0).alias("total"))
+    return F.aggregate(words, start, add, lambda done: done["total"])
 
 
 def _own_licenses(files: DataFrame, templates: dict[str, list[str]], least_cosine: float) -> DataFrame:
     """``(path, license, similarity)`` of the files with a statement, by their best one."""
     vectors = Vectors(templates)
-    words = _statements(files, vectors, least_cosine).select("path", "unit", F.explode(_words(F.col("text"))).alias("word"))
-    terms = words.groupBy("path", "unit", "word").count()
-    known = F.array(*(F.struct(F.lit(word).alias("word"), F.lit(idf).alias("idf"), F.array(*(F.lit(t.get(word, 0.0)) for t in vectors.templates)).alias("weights"))
-                      for word, idf in vectors.idf.items()))
-    weights = files.sparkSession.range(1).select(F.inline(known))
-    weight = F.col("count") * F.coalesce("idf", F.lit(vectors.other))
-    dots = [F.sum(weight * F.coalesce(F.col("weights")[n], F.lit(0.0))).alias(f"dot{n}") for n in range(len(vectors.templates))]
-    units = terms.join(weights, "word", "left").groupBy("path", "unit").agg(F.sqrt(F.sum(weight * weight)).alias("norm"), *dots)
-    cosines = [F.struct((F.col(f"dot{n}") / F.col("norm")).alias("similarity"), F.lit(name).alias("license")) for n, name in enumerate(vectors.licenses)]
-    best = units.select("path", (F.greatest(*cosines) if len(cosines) > 1 else cosines[0]).alias("best")).where(F.col("best.similarity") >= least_cosine)
+    cosines = []
+    for name, weights in zip(vectors.licenses, vectors.templates):
+        products = {word: w * vectors.idf[word] for word, w in weights.items()}
+        dot = F.aggregate("words", F.lit(0.0), _adder(products))
+        cosines.append(F.struct((dot / F.col("norm")).alias("similarity"), F.lit(name).alias("license")))
+    units = _statements(files, vectors, least_cosine).withColumn("norm", F.sqrt(_squared_norm(F.col("words"), vectors)))
+    best = units.select("path", F.array_max(F.array(*cosines)).alias("best")).where(F.col("best.similarity") >= least_cosine)
     return best.groupBy("path").agg(F.max("best").alias("best")).select("path", "best.*")
 
 
