@@ -121,14 +121,15 @@ def _squared_norm(words: Column, vectors: Vectors) -> Column:
 def _own_licenses(files: DataFrame, templates: dict[str, list[str]], least_cosine: float) -> DataFrame:
     """``(path, license, similarity)`` of the files with a statement, by their best one."""
     vectors = Vectors(templates)
+    in_templates = F.filter("words", lambda word: F.array_contains(F.array(*map(F.lit, vectors.idf)), word))
+    units = _statements(files, vectors, least_cosine).select(
+        "path", F.sqrt(_squared_norm(F.col("words"), vectors)).alias("norm"), in_templates.alias("shared"))
     cosines = []
     for name, weights in zip(vectors.licenses, vectors.templates):
-        products = {word: w * vectors.idf[word] for word, w in weights.items()}
-        dot = F.aggregate("words", F.lit(0.0), _adder(products))
+        dot = F.aggregate("shared", F.lit(0.0), _adder({word: w * vectors.idf[word] for word, w in weights.items()}))
         cosines.append(F.struct((dot / F.col("norm")).alias("similarity"), F.lit(name).alias("license")))
-    units = _statements(files, vectors, least_cosine).withColumn("norm", F.sqrt(_squared_norm(F.col("words"), vectors)))
-    best = units.select("path", F.array_max(F.array(*cosines)).alias("best")).where(F.col("best.similarity") >= least_cosine)
-    return best.groupBy("path").agg(F.max("best").alias("best")).select("path", "best.*")
+    best = units.select("path", F.array_max(F.array(*cosines)).alias("best")).groupBy("path").agg(F.max("best").alias("best"))
+    return best.where(F.col("best.similarity") >= least_cosine).select("path", "best.*")
 
 
 def _parent(path: Column) -> Column:
