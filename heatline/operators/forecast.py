@@ -1,8 +1,9 @@
 """Short-term temperature forecasts per sensor.
 
-Each sensor's recent trend is a least-squares line over its readings in the
-last ``history`` seconds before its latest reading (Spark's ``regr_slope`` and
-``regr_intercept``, computed as partial aggregates). The line is projected to
+Each sensor's trend is a weighted least-squares line over all its readings. A
+reading's weight fades with its age before the latest reading, by a factor of e
+per ``fade`` seconds. The sums behind the line are partial aggregates, so busy
+sensors are summed up on every task. The line is projected to
 fixed horizons after the latest reading, and each forecast is flagged when it
 crosses a threshold the latest reading has not crossed yet.
 """
@@ -15,28 +16,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def linear_forecast(df: DataFrame, horizons: Sequence[int] = (300, 600, 900), history: int = 3600,
+def linear_forecast(df: DataFrame, horizons: Sequence[int] = (300, 600, 900), fade: int = 1800,
                     threshold: float = 32.0, key: str = "id", seq: str = "seq",
                     seconds: str = "ts_sec", value: str = "temperature") -> DataFrame:
     """``(id, last_ts, last_temperature, horizon_sec, forecast_time,
     forecast_temperature, slope_per_hour, readings, crosses_threshold)``.
 
-    Uses distinct, finite readings. Sensors with fewer than two readings in the
-    history, or no spread in time, get no forecast.
+    Uses distinct, finite readings; of several in the latest second the last to
+    arrive counts as latest. Sensors whose readings all have one time get no
+    forecast.
     """
     x = (df.where(F.col(value).isNotNull() & ~F.isnan(value)
                   & (F.abs(F.col(value)) != F.lit(float("inf"))))
-         .dropDuplicates([seq]).select(key, seconds, value))
+         .dropDuplicates([seq]).select(key, seq, seconds, value))
     last = x.groupBy(key).agg(F.max(seconds).alias("last_ts"),
-                              F.max_by(value, seconds).alias("last_temperature"))
-    recent = (x.join(last, key)
-              .where(F.col(seconds) >= F.col("last_ts") - F.lit(history))
-              .withColumn("dt", (F.col(seconds) - F.col("last_ts")).cast("double")))
-    fit = (recent.groupBy(key, "last_ts", "last_temperature")
-           .agg(F.regr_slope(F.col(value), F.col("dt")).alias("slope"),
-                F.regr_intercept(F.col(value), F.col("dt")).alias("intercept"),
-                F.count(F.lit(1)).alias("readings"))
-           .where(F.col("slope").isNotNull() & (F.col("readings") >= 2)))
+                              F.max_by(value, F.struct(seconds, seq)).alias("last_temperature"))
+    dt, v = (F.col(seconds) - F.col("last_ts")).cast("double"), F.col(value)
+    w = F.exp(dt / fade)
+    sums = {"w": w, "wt": w * dt, "wv": w * v, "wtt": w * dt * dt, "wtv": w * dt * v}
+    fit = (x.join(last, key).groupBy(key, "last_ts", "last_temperature")
+           .agg(*[F.sum(c).alias(n) for n, c in sums.items()], F.count(F.lit(1)).alias("readings"))
+           .withColumn("slope", F.try_divide(F.expr("w * wtv - wt * wv"), F.expr("w * wtt - wt * wt")))
+           .withColumn("intercept", (F.col("wv") - F.col("slope") * F.col("wt")) / F.col("w"))
+           .where(F.col("slope").isNotNull()))
     h = F.explode(F.array(*[F.lit(int(s)) for s in horizons])).alias("horizon_sec")
     out = fit.select("*", h)
     pred = F.col("intercept") + F.col("slope") * F.col("horizon_sec")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heatline.operators import alerts, forecast, udf
@@ -18,6 +19,7 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
 CELSIUS = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
     T.StructField("ts_sec", T.LongType()), T.StructField("temperature_c", T.DoubleType()),
+    T.StructField("missing", T.BooleanType()),
 ])
 
 
@@ -27,13 +29,18 @@ def _celsius_setup():
 
     def convert(pdf: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"seq": pdf["seq"], "id": pdf["id"], "ts_sec": pdf["ts_sec"],
-                             "temperature_c": (pdf["temperature"] - offset) * scale})
+                             "temperature_c": (pdf["temperature"] - offset) * scale, "missing": pdf["missing"]})
     return convert
 
 
 def udf_map(spark: SparkSession, folder: str) -> DataFrame:
-    """Every reading converted to Celsius by a function set up once per task."""
-    return udf.map_with_setup(_readings(spark, folder), _celsius_setup, CELSIUS)
+    """Every reading converted to Celsius by a function set up once per task.
+
+    pandas holds null and NaN alike, so a flag tells them apart afterwards.
+    """
+    readings = _readings(spark, folder).withColumn("missing", F.col("temperature").isNull())
+    converted = F.when(~F.col("missing"), F.coalesce("temperature_c", F.lit(float("nan"))))
+    return udf.map_with_setup(readings, _celsius_setup, CELSIUS).select("seq", "id", "ts_sec", converted.alias("temperature_c"))
 
 
 FLAGS = T.StructType([

@@ -76,3 +76,18 @@ def test_udf_map_and_flat_map(spark, data_dir):
     hi = r.where((F.col("temperature") > 30) & ~F.isnan("temperature")).count()
     lo = r.where((F.col("temperature") < 32) & ~F.isnan("temperature")).count()
     assert flags.count() == hi + lo
+
+
+def test_mapped_readings_keep_null_and_nan_apart(spark, data_dir):
+    from heatline.plans.udfs import udf_map
+    folder = f"{data_dir}/sf0.01"
+    count = "count_if({0} is null) as nulls, count_if(isnan({0})) as nans"
+    given = spark.read.parquet(f"{folder}/readings.parquet").selectExpr(*count.format("temperature").split(", ")).first()
+    assert tuple(udf_map(spark, folder).selectExpr(*count.format("temperature_c").split(", ")).first()) == tuple(given)
+
+
+def test_forecast_follows_a_line_and_uses_all_history(spark):
+    from heatline.operators.forecast import linear_forecast
+    rows = [(n, "a", n * 1000, 50.0 + n) for n in range(20)] + [(30, "b", 5, 1.0), (31, "b", 5, 2.0)]
+    found = linear_forecast(spark.createDataFrame(rows, "seq long, id string, ts_sec long, temperature double"), horizons=(1000,)).collect()
+    assert [(r.id, round(r.forecast_temperature, 6), r.readings) for r in found] == [("a", 70.0, 20)]
