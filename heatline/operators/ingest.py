@@ -42,6 +42,32 @@ def parse_feed(records: DataFrame, topic: str | None = "sensor.readings") -> Dat
     return with_parsed(decode_feed(records, topic), "text")
 
 
+def deliveries(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Landing lines and queue records in one frame: where each came from and its text.
+
+    ``channel`` is ``file`` or ``queue``, ``place`` the file or the topic and
+    partition, ``position`` the line number or offset. ``text`` is null if the
+    record has no value or one that isn't UTF-8; ``raw`` is the value as it came.
+    """
+    from_files = lines.select(F.lit("file").alias("channel"), F.col("file").alias("place"), F.col("line_no").cast("long").alias("position"),
+                              F.col("value").alias("text"), F.col("value").cast("binary").alias("raw"))
+    from_queue = decode_feed(records, None).select(
+        F.lit("queue").alias("channel"), F.concat_ws("/", "topic", "partition_id").alias("place"),
+        F.col("record_offset").alias("position"), "text", F.col("value").alias("raw"))
+    return from_files.unionByName(from_queue)
+
+
+def measurements(parsed: DataFrame, out: str = "_parsed") -> DataFrame:
+    """One row per distinct reading among parsed ``deliveries``, with the number of times each channel brought it.
+
+    -0.0 equals 0.0 here, and NaN equals NaN.
+    """
+    good = parsed.where(F.col(out).isNotNull()).select("channel", f"{out}.*")
+    return (good.groupBy("id", "ts_sec", (F.col("temperature") + 0.0).alias("temperature"))
+            .agg(F.count_if(F.col("channel") == "file").alias("file_deliveries"),
+                 F.count_if(F.col("channel") == "queue").alias("queue_deliveries")))
+
+
 def quality_counts(parsed: DataFrame, group: list[str], out: str = "_parsed") -> DataFrame:
     """Per group: lines, good and bad counts (lines = good + bad)."""
     good = F.col(out).isNotNull().cast("long")

@@ -20,6 +20,24 @@ def dedup_readings(df: DataFrame, key: str = "seq") -> DataFrame:
     return df.dropDuplicates([key])
 
 
+def table_gaps(table: DataFrame, readings: DataFrame, sensor: str = "sensor", temp: str = "temp",
+               key: str = "id", order: str = "seq", value: str = "temperature") -> DataFrame:
+    """Compare a table of current temperatures with the readings behind it.
+
+    ``(sensor, table_rows, latest, max_gap)`` for every sensor of either side:
+    its rows in ``table``, its latest finite temperature, and the largest
+    difference between the two, which lies at the smallest or largest table
+    value. NaN ranks above every number.
+    """
+    latest = (readings.where(F.abs(value) < float("inf"))
+              .groupBy(F.col(key).alias("sensor")).agg(F.max_by(value, order).alias("latest")))
+    rows = table.groupBy(F.col(sensor).alias("sensor")).agg(
+        F.count(F.lit(1)).alias("table_rows"), F.min(temp).alias("low"), F.max(temp).alias("high"))
+    gap = F.greatest(F.col("high") - F.col("latest"), F.col("latest") - F.col("low"))
+    return rows.join(latest, "sensor", "full").select(
+        "sensor", F.coalesce("table_rows", F.lit(0)).alias("table_rows"), "latest", gap.alias("max_gap"))
+
+
 def latest_by(df: DataFrame, key: str, order: list[str], cols: list[str]) -> DataFrame:
     """Per ``key``, the row with the largest ``order`` (an associative max_by).
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatline.operators.scan import Scan, keyed_scan
+from heatline.operators.scan import BUCKET, Scan, keyed_scan
 
 
 def watermark_before(df: DataFrame, delay: int = 1, seconds: str = "ts_sec",
@@ -44,6 +44,21 @@ def watermark_audit(df: DataFrame, delay: int = 1, punctuated: bool = False,
                     F.timestamp_seconds(wm).alias("watermark"), behind.alias("behind"))
 
 
+def delay_profile(df: DataFrame, seconds: str = "ts_sec", order: str = "seq") -> DataFrame:
+    """``(lag, readings, covered)``: how many distinct arrivals are ``lag`` seconds
+    behind the largest event time before them, and the share that is no further behind.
+
+    The running total goes over one row per lag, in buckets of an hour.
+    """
+    before = watermark_before(df, delay=0, seconds=seconds, order=order)
+    lag = F.greatest(F.coalesce(F.col("watermark_sec") - F.col(seconds), F.lit(0)), F.lit(0)).cast("long")
+    counts = before.groupBy(lag.alias("lag")).agg(F.count(F.lit(1)).alias("readings"))
+    total = counts.agg(F.sum("readings")).scalar()
+    hours = counts.withColumn(BUCKET, F.floor(F.col("lag") / 3600))
+    upto = keyed_scan(hours, [], ["lag"], Scan(sums=[("readings", "upto")]))
+    return upto.select("lag", "readings", (F.col("upto") / total).alias("covered"))
+
+
 def late_rows(df: DataFrame, size: int = 10, delay: int = 1, seconds: str = "ts_sec",
               order: str = "seq", key: str = "id") -> DataFrame:
     """Rows a ``delay``-second watermark drops from ``size``-second tumbling

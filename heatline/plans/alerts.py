@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from heatline.operators import alerts
+from heatline.operators.episodes import episodes_below
 from heatline.sources.tables import read_table
 
 
@@ -32,6 +33,12 @@ def sustained_rise(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.sustained_rise(_readings(spark, folder), delay=10, initial=0.0)
 
 
+def freezing_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's runs of readings below 32 degrees, one row per cold spell."""
+    return (episodes_below(_readings(spark, folder), 32.0)
+            .select("first_seq", "id", "start_ts", "end_ts", "readings", "min_temperature"))
+
+
 # One row per seq (copies are identical). Deduplicated with QUALIFY rather
 # than DISTINCT, which does not keep NaN intact in DuckDB.
 _DISTINCT_VALUED = """
@@ -100,3 +107,14 @@ UNION ALL
 SELECT s.id, s.due - 10, s.due FROM s JOIN f ON f.id = s.id AND f.n = s.n
 WHERE s.n = f.last_n AND s.due IS NOT NULL
 """
+
+FREEZING_EPISODES_SQL = f"""
+WITH r AS ({_DISTINCT_VALUED}),
+n AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts_sec, seq) AS place
+      FROM r WHERE NOT lower(CAST(temperature AS VARCHAR)) LIKE '%nan'),
+c AS (SELECT *, place - row_number() OVER (PARTITION BY id ORDER BY place) AS run
+      FROM n WHERE temperature < 32.0)
+SELECT arg_min(seq, place) AS first_seq, id, min(ts_sec) AS start_ts, max(ts_sec) AS end_ts,
+       count(*) AS readings, min(temperature) AS min_temperature
+FROM c GROUP BY id, run
+"""

@@ -75,6 +75,35 @@ def source_ingest_job(spark: SparkSession, folder: str, run: str | None = None)
     return spark.read.parquet(f"{run}/raw").select("label", "partition_id", "origin", "value")
 
 
+HISTORY = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("ts_sec", T.LongType()), T.StructField("temperature", T.DoubleType()),
+    T.StructField("file_deliveries", T.LongType()), T.StructField("queue_deliveries", T.LongType()),
+])
+
+
+def readings_history_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """All measurements that files and the queue delivered, each once, as table ``<run>/history``.
+
+    Each micro-batch adds its own counts, and the table is summed up from
+    these. So a later call reads only new lines and records, and without any
+    the table stays the same. What is no reading goes to quarantine with its origin.
+    """
+    run = run or new_run_dir(spark, "readings_history")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = ingest.with_parsed(batch, "text").persist()
+        try:
+            write_batch(ingest.measurements(parsed), f"{run}/measurements", batch_id)
+            write_batch(ingest.bad_lines(parsed, ["channel", "place", "position", "raw"]), f"{run}/quarantine", batch_id)
+        finally:
+            parsed.unpersist()
+
+    drain(ingest.deliveries(_lines(spark, folder), _feed(spark, folder)).writeStream.foreachBatch(write), f"{run}/checkpoint")
+    counts = [F.sum(c).alias(c) for c in ("file_deliveries", "queue_deliveries")]
+    merged = read_batches(spark, f"{run}/measurements", HISTORY).groupBy("id", "ts_sec", "temperature").agg(*counts)
+    return VersionedTable(spark, f"{run}/history", HISTORY).replace(merged)
+
+
 Deliver = Callable[[DataFrame], None]
 
 
@@ -392,6 +421,20 @@ FEED_INGEST_JOB_SQL = f"""
 SELECT partition_id, record_offset, record_time, id, ts_sec, temperature FROM {_good_feed_sql()} g
 """
 
+def _readings_history_job_sql() -> str:
+    from heatline.plans.ingest import parsed_sql
+    both = """(SELECT 'file' AS channel, value AS text FROM sensor_lines
+               UNION ALL SELECT 'queue', try(decode(value)) FROM sensor_feed)"""
+    return f"""
+SELECT f_id AS id, p_ts AS ts_sec, p_t + 0.0 AS temperature,
+       count(*) FILTER (WHERE channel = 'file') AS file_deliveries,
+       count(*) FILTER (WHERE channel = 'queue') AS queue_deliveries
+FROM {parsed_sql(both, "text")} p WHERE good GROUP BY f_id, p_ts, p_t + 0.0
+"""
+
+
+READINGS_HISTORY_JOB_SQL = _readings_history_job_sql()
+
 FREEZING_ALERT_JOB_SQL = f"""
 SELECT line_id, CASE WHEN temperature < 32.0 AND NOT t_nan THEN 'side' ELSE 'main' END AS output,
        id, ts_sec, temperature,

@@ -30,6 +30,11 @@ def sensor_zscore_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.zscore_anomalies(_readings(spark, folder), k=3.0)
 
 
+def temperatures_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, duplicated, outdated and retired sensors of the table temperatures."""
+    return readings.table_gaps(read_table(spark, folder, "temperatures"), _readings(spark, folder))
+
+
 def approx_active_sensors_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct sensors reporting in each hour."""
     r = _readings(spark, folder)
@@ -57,3 +62,12 @@ SELECT seq, id, temperature, mean, std, (temperature - mean) / std AS z
 FROM r JOIN s USING (id)
 WHERE std > 0 AND abs(temperature - mean) > 3 * std
 """
+
+TEMPERATURES_AUDIT_SQL = """
+WITH l AS (SELECT id, temperature AS latest FROM readings
+           WHERE temperature IS NOT NULL AND isfinite(temperature)
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)
+SELECT coalesce(sensor, id) AS sensor, count(sensor) AS table_rows, latest, max(abs(temp - latest)) AS max_gap
+FROM temperatures FULL JOIN l ON sensor = id
+GROUP BY coalesce(sensor, id), latest
+"""

@@ -69,6 +69,33 @@ def stream_rolling_reduce(spark: SparkSession, folder: str, run: str | None = No
     return read_batches(spark, f"{run}/steps", STEPS)
 
 
+SILENT = T.StructType([
+    T.StructField("id", T.StringType()), T.StructField("last_seen", T.LongType()), T.StructField("alert_at", T.LongType()),
+])
+
+
+def silent_sensor_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Sensors that sent no newer reading for an hour of event time, reported while they are silent."""
+    run = run or new_run_dir(spark, "silent_sensor")
+    silent = keyed.SilentSensors(spark, f"{run}/state")
+    drain(_readings(spark, folder).writeStream.foreachBatch(
+        lambda batch, n: write_batch(silent.apply(batch, n), f"{run}/alerts", n)), f"{run}/checkpoint")
+    return read_batches(spark, f"{run}/alerts", SILENT)
+
+
+SILENT_SENSOR_JOB_SQL = """
+WITH r AS (SELECT seq, id, ts_sec FROM readings QUALIFY row_number() OVER (PARTITION BY seq) = 1),
+m AS (SELECT id, ts_sec,
+             max(ts_sec) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1 AS watermark,
+             max(ts_sec) OVER (PARTITION BY id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS last_seen
+      FROM r)
+SELECT id, last_seen, last_seen + 3600 AS alert_at FROM m WHERE ts_sec > last_seen AND watermark >= last_seen + 3600
+UNION ALL
+SELECT id, max(ts_sec), max(ts_sec) + 3600 FROM r GROUP BY id
+HAVING max(ts_sec) + 3600 <= (SELECT max(ts_sec) - 1 FROM r)
+"""
+
+
 ROUTED = T.StructType(READINGS_SCHEMA.fields + [T.StructField("tag", T.StringType())])
 
 

@@ -57,6 +57,11 @@ def watermark_punctuated(spark: SparkSession, folder: str) -> DataFrame:
     return watermarks.watermark_audit(_readings(spark, folder), punctuated=True)
 
 
+def watermark_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of readings that each watermark delay keeps on time, to choose one."""
+    return watermarks.delay_profile(read_table(spark, folder, "readings").select("seq", "ts_sec"))
+
+
 def _window_min_sql(size: int, slide: int, offset: int = 0) -> str:
     # Each row lies in size/slide windows; k picks one of them.
     n = size // slide
@@ -111,3 +116,9 @@ LATE_ROWS_SQL = _WATERMARK_BASE + """
 SELECT seq, id, ts_sec, (ts_sec // 10) * 10 + 10 AS window_end, before - 1 AS watermark
 FROM m WHERE before - 1 >= (ts_sec // 10) * 10 + 10
 """
+
+WATERMARK_DELAY_PROFILE_SQL = _WATERMARK_BASE + """,
+l AS (SELECT greatest(coalesce(before - ts_sec, 0), 0) AS lag FROM m)
+SELECT lag, count(*) AS readings, sum(count(*)) OVER (ORDER BY lag) / sum(count(*)) OVER () AS covered
+FROM l GROUP BY lag
+"""

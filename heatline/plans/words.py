@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatline.operators import aggregates, sketches
+from heatline.operators.keywords import keywords
 from heatline.sources.tables import read_table
 
 
@@ -42,6 +43,11 @@ def approx_top_words(spark: SparkSession, folder: str) -> DataFrame:
     return top.select(F.col("token").alias("word"), "count")
 
 
+def source_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that set each text file apart from the others."""
+    return keywords(read_table(spark, folder, "text_lines"))
+
+
 # Tokens in SQL: split the line without trailing spaces at single spaces; a
 # non-empty line of only spaces has none.
 _TOKENS = """
@@ -60,3 +66,12 @@ FROM t
 """
 
 WORD_COUNT_SQL = _TOKENS + "SELECT token AS word, count(*) AS count FROM t GROUP BY token"
+
+SOURCE_KEYWORDS_SQL = """
+WITH w AS (SELECT source, unnest(string_split(value, ' ')) AS word FROM text_lines),
+c AS (SELECT source, word, count(*) AS count FROM w WHERE word <> '' GROUP BY ALL),
+s AS (SELECT source, word, count, round(count * ln((SELECT count(DISTINCT source) FROM text_lines)
+                                                   / count(*) OVER (PARTITION BY word)), 10) AS score FROM c)
+SELECT source, row_number() OVER (PARTITION BY source ORDER BY score DESC, word) AS rank, word, count, score
+FROM s WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -86,6 +86,52 @@ class RollingReduce:
             (F.coalesce("first_ts", "own_ts") + step - 1).alias("ts_sec"), temperature.alias("temperature"))
 
 
+class SilentSensors:
+    """Alerts for sensors without a newer reading for ``silence`` seconds of event time.
+
+    The watermark trails the largest event time of all sensors by ``delay``
+    seconds. A sensor is silent once the watermark is ``silence`` seconds past
+    its latest event time, and is reported once for each such time, in the
+    micro-batch in which that happens. Each sensor's latest event time, and
+    whether it was reported, are carried under ``root``; copies and older
+    readings change neither. Readings without a value are signs of life too.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, silence: int = 3600, delay: int = 1, order: str = "seq"):
+        self.wait = silence + delay
+        self.silence = silence
+        self.order = order
+        self.sensors = VersionedTable(spark, root, T.StructType([
+            T.StructField("id", T.StringType()), T.StructField("last_seen", T.LongType()),
+            T.StructField("reported", T.BooleanType())]))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The alerts that fall due in ``batch``: ``id, last_seen, alert_at``."""
+        rows = batch.select("id", self.order, "ts_sec")
+        known = self.sensors.before(batch_id)
+        if known is None:
+            known = rows.sparkSession.createDataFrame([], self.sensors.schema)
+        start = known.agg(F.max("last_seen")).first()[0]
+        now = F.greatest("now", F.lit(start).cast("long"))
+
+        # A sensor that speaks again was silent if the clock had run past its time just before.
+        timed = keyed_scan(rows, [], [self.order], Scan(maxes=[("ts_sec", "now", False)]))
+        seen = keyed_scan(timed, ["id"], [self.order], Scan(maxes=[("ts_sec", "own", False)]))
+        seen = seen.join(known, "id", "left").withColumn("latest", F.greatest("own", "last_seen"))
+        told = F.coalesce(F.col("reported") & (F.col("latest") == F.col("last_seen")), F.lit(False))
+        back = seen.where((F.col("ts_sec") > F.col("latest")) & (now >= F.col("latest") + self.wait) & ~told)
+
+        # The others are silent if the clock has run past their time at the end.
+        own = rows.groupBy("id").agg(F.max("ts_sec").alias("own"))
+        end = rows.agg(F.greatest(F.max("ts_sec"), F.lit(start).cast("long"))).first()[0]
+        both = known.join(own, "id", "full").withColumn("latest", F.greatest("own", "last_seen"))
+        silent = F.col("latest") + self.wait <= F.lit(end).cast("long")
+        both = both.select("id", "latest", silent.alias("silent"), told.alias("told"))
+        self.sensors.write(both.select("id", F.col("latest").alias("last_seen"), F.col("silent").alias("reported")), batch_id)
+        alerts = back.select("id", "latest").unionByName(both.where("silent and not told").select("id", "latest"))
+        return alerts.select("id", F.col("latest").alias("last_seen"), (F.col("latest") + self.silence).alias("alert_at"))
+
+
 class SustainedRiseProcessor(StatefulProcessor):
     """The sustained-rise timer rules on each sensor's event clock (the
     largest event time seen so far), applied in arrival order. State: the

@@ -96,6 +96,11 @@ class VersionedTable:
     def latest(self) -> DataFrame | None:
         return self.before(None)
 
+    def replace(self, df: DataFrame) -> DataFrame:
+        """Store ``df``, which doesn't read this table, as the next version; returns it as written."""
+        self.write(df, max(self._versions(), default=-1) + 1)
+        return self.latest()
+
     def write(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/slot-{version % 2}")
         (self.spark.range(1).select(F.lit(version).cast("long").alias("v"))

@@ -7,6 +7,7 @@ import math
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
 
 TABLES = ["readings", "sensor_lines", "sensor_feed", "text_lines", "temperatures"]
 
@@ -31,8 +32,10 @@ def _norm(df: pd.DataFrame) -> list[tuple]:
     for row in df.itertuples(index=False):
         t = []
         for x in row:
-            if x is None or (isinstance(x, float) and math.isnan(x)) or x is pd.NA:
-                t.append(("nan-or-null",))
+            if x is None or x is pd.NA or x is pd.NaT:
+                t.append(("null",))
+            elif isinstance(x, float) and math.isnan(x):
+                t.append(("nan",))
             elif isinstance(x, float):
                 t.append(round(x, 9) if abs(x) < 1e6 else x)
             else:
@@ -41,10 +44,16 @@ def _norm(df: pd.DataFrame) -> list[tuple]:
     return sorted(out, key=repr)
 
 
+def _frame(table: pa.Table) -> pd.DataFrame:
+    """As pandas with plain Python values where numbers and nulls mix, so that null stays apart from NaN."""
+    plain = {c: pd.Series(table[c].to_pylist(), dtype=object) for c in table.column_names if not pa.types.is_timestamp(table.schema.field(c).type)}
+    times = {c: table[c].to_pandas() for c in table.column_names if c not in plain}
+    return pd.DataFrame({c: plain.get(c, times.get(c)) for c in table.column_names})
+
+
 def compare(spark_df, con, sql: str) -> tuple[bool, int, int]:
-    got = spark_df.toPandas()
-    exp = con.sql(sql).df()[list(got.columns)]
-    g, e = _norm(got), _norm(exp)
+    g = _norm(_frame(spark_df.toArrow()))
+    e = _norm(_frame(con.sql(sql).to_arrow_table().select(spark_df.columns)))
     if len(g) != len(e):
         return False, len(g), len(e)
     for a, b in zip(g, e):

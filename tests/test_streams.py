@@ -64,7 +64,7 @@ def halves(spark, data_dir, table, order, tmp_path):
     (jobs.landing_ingest_job, "sensor_lines", "line_id"), (jobs.feed_ingest_job, "sensor_feed", "record_time"),
     (jobs.stream_word_count_job, "text_lines", "line_id"), (jobs.redis_latest_job, "sensor_lines", "line_id"),
     (jobs.jdbc_upsert_job, "sensor_lines", "line_id"), (jobs.feed_upsert_temperatures, "sensor_feed", "record_time"),
-    (jobs.kafka_relay_job, "sensor_feed", "record_time"), (jobs.sustained_rise_job, "sensor_lines", "line_id"),
+    (streams.silent_sensor_job, "readings", "seq"), (jobs.kafka_relay_job, "sensor_feed", "record_time"), (jobs.sustained_rise_job, "sensor_lines", "line_id"),
 ])
 def test_stopped_job_resumes_with_the_result_of_one_run(spark, data_dir, tmp_path, query, table, order):
     os.symlink(f"{data_dir}/sf0.001/temperatures.parquet", f"{tmp_path}/temperatures.parquet")
@@ -87,6 +87,43 @@ def test_upsert_jobs_quarantine_what_they_cannot_store(spark, data_dir, tmp_path
     assert {r.reason for r in bad.select("reason").distinct().collect()} == {"not a reading", "not storable"}
 
 
+def test_history_counts_each_delivery_once(spark, data_dir, tmp_path):
+    """Half of the lines, then the rest, then nothing new: the last two give the same table."""
+    tables, run = f"{tmp_path}/tables", f"{tmp_path}/run"
+    chunked(f"{data_dir}/sf0.001/sensor_feed.parquet", "record_time", 1, f"{tables}/sensor_feed.parquet")
+    add_rest = halves(spark, data_dir, "sensor_lines", "line_id", tables)
+
+    def history():
+        return sorted(map(repr, jobs.readings_history_job(spark, tables, run=run).collect()))
+
+    half = history()
+    add_rest()
+    whole = history()
+    assert half != whole == history()
+    ok, n, m = compare(jobs.readings_history_job(spark, tables, run=run), duck(f"{data_dir}/sf0.001"), jobs.READINGS_HISTORY_JOB_SQL)
+    assert ok, (n, m)
+
+
+def test_silent_sensors_are_reported_once(spark, tmp_path):
+    """A replay row by row, with its own watermark and timers, over several micro-batches."""
+    rows = [(1, "a", 0), (2, "b", 3000), (3, "b", 3601), (4, "c", 10), (5, "a", 3700), (5, "a", 3700),
+            (6, "b", 9000), (7, "d", 100), (8, "a", 5000), (9, "a", 9001), (10, "b", 20000)]
+    expected, last, pending, clock = [], {}, {}, -10**9
+    for _, name, ts in rows:
+        if ts > last.get(name, -1):
+            last[name] = pending[name] = ts
+        clock = max(clock, ts)
+        for sensor in [s for s, t in pending.items() if clock - 1 >= t + 3600]:
+            expected.append((sensor, pending[sensor], pending.pop(sensor) + 3600))
+    for size in (1, 3, len(rows)):
+        silent = keyed.SilentSensors(spark, f"{tmp_path}/{size}")
+        got = []
+        for n, at in enumerate(range(0, len(rows), size)):
+            batch = spark.createDataFrame([(*r, None) for r in rows[at:at + size]], READINGS_SCHEMA)
+            got += map(tuple, silent.apply(batch, n).collect())
+        assert sorted(got) == sorted(expected)
+
+
 def test_late_deliveries_are_kept_aside(spark, tmp_path):
     step = keyed.JumpAlerts(spark, str(tmp_path))
     first = spark.createDataFrame([(5, "a", 0, 10.0)], READINGS_SCHEMA)
