@@ -91,7 +91,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     per_document = lines.groupBy(*KEY, "doc").agg(F.count(F.lit(1)).alias("n"))
     common = per_document.groupBy(*KEY).agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= min_documents)
-    repeated = materialize(lines.join(common.select(*KEY), KEY, "left_semi").withColumn("batch", batch), "repeated-lines", ["batch"])
+    # Written first, so that the join knows the size: few keys are broadcast, and among many a very common line is split.
+    common = materialize(common.select(*KEY), "common-keys")
+    repeated = materialize(lines.join(common, KEY, "left_semi").withColumn("batch", batch), "repeated-lines", ["batch"])
 
     runs = LineRuns()
     for n in range(len(cuts), -1, -1):
