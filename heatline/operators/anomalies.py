@@ -17,7 +17,7 @@ def zscore_anomalies(df: DataFrame, k: float = 3.0, key: str = "id", seq: str =
     otherwise splits skewed partitions.
     """
     x = (df.where(F.col(value).isNotNull() & ~F.isnan(value))
-         .dropDuplicates([seq]))
+         .dropDuplicates([seq, key]))
     stats = x.groupBy(key).agg(F.avg(value).alias("mean"), F.stddev_pop(value).alias("std"))
     z = (F.col(value) - F.col("mean")) / F.col("std")
     return (x.join(stats, key)

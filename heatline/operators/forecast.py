@@ -28,7 +28,7 @@ def linear_forecast(df: DataFrame, horizons: Sequence[int] = (300, 600, 900), fa
     """
     x = (df.where(F.col(value).isNotNull() & ~F.isnan(value)
                   & (F.abs(F.col(value)) != F.lit(float("inf"))))
-         .dropDuplicates([seq]).select(key, seq, seconds, value))
+         .dropDuplicates([seq, key]).select(key, seq, seconds, value))
     last = x.groupBy(key).agg(F.max(seconds).alias("last_ts"),
                               F.max_by(value, F.struct(seconds, seq)).alias("last_temperature"))
     dt, v = (F.col(seconds) - F.col("last_ts")).cast("double"), F.col(value)

@@ -11,13 +11,16 @@ def with_event_time(df: DataFrame, seconds: str = "ts_sec", out: str = "event_ti
     return df.withColumn(out, F.timestamp_seconds(F.col(seconds)))
 
 
-def dedup_readings(df: DataFrame, key: str = "seq") -> DataFrame:
+def dedup_readings(df: DataFrame, key: str | list[str] = "seq") -> DataFrame:
     """One row per ``key``: repeated deliveries are exact copies of one row.
 
+    Copies agree in every column, so text columns can be keys too. What is left
+    are numbers, which Spark aggregates by hash instead of sorting.
+
     A batch frame is aggregated with a map-side partial step; on a stream,
     Spark keeps the seen keys in its state store.
     """
-    return df.dropDuplicates([key])
+    return df.dropDuplicates([key] if isinstance(key, str) else key)
 
 
 def table_gaps(table: DataFrame, readings: DataFrame, sensor: str = "sensor", temp: str = "temp",
@@ -42,7 +45,10 @@ def latest_by(df: DataFrame, key: str, order: list[str], cols: list[str]) -> Dat
     """Per ``key``, the row with the largest ``order`` (an associative max_by).
 
     Runs as a partial aggregate before the shuffle, so a hot key is reduced on
-    every task first.
+    every task first. With one ``order`` column, rows that tie on it must be
+    copies; each column is then picked on its own, which needs no sorting.
     """
+    if len(order) == 1:
+        return df.groupBy(key).agg(*[F.max_by(c, order[0]).alias(c) for c in cols])
     best = F.max_by(F.struct(*cols), F.struct(*order))
     return df.groupBy(key).agg(best.alias("_best")).select(key, "_best.*")

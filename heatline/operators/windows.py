@@ -67,7 +67,7 @@ def freezing_windows(df: DataFrame, size: str | int = "1 hour", threshold: float
     of distinct readings (``seq``) that carry a value.
     """
     w = window_column(F.timestamp_seconds(F.col(seconds)), size)
-    valued = df.where(F.col(value).isNotNull()).dropDuplicates([seq])
+    valued = df.where(F.col(value).isNotNull()).dropDuplicates([seq, key])
     agg = (valued.groupBy(key, w.alias("w"))
            .agg(F.min(value).alias("min_temperature"), F.count(F.lit(1)).alias("readings")))
     return (agg.where((F.col("min_temperature") < F.lit(threshold)) & ~F.isnan("min_temperature"))

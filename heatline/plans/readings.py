@@ -15,7 +15,7 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
     """One row per arrival sequence number."""
-    return readings.dedup_readings(_readings(spark, folder), "seq")
+    return readings.dedup_readings(_readings(spark, folder), ["seq", "id"])
 
 
 def latest_reading_per_sensor(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sources: typed tables, text files, landing directories and queue records."""
 
+from heatline.sources.kafka import kafka_stream, queue_records
 from heatline.sources.tables import (
     READINGS_SCHEMA, read_table, stream_table, table_path,
 )

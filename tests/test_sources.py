@@ -5,7 +5,18 @@ import os
 
 import pyarrow.parquet as pq
 
+from heatline.operators import ingest
 from heatline.plans import jobs
+from heatline.sources.kafka import queue_records
+
+
+def test_kafka_messages_become_queue_records(spark, data_dir):
+    records = spark.read.parquet(f"{data_dir}/sf0.001/sensor_feed.parquet")
+    names = {"partition_id": "partition", "record_offset": "offset", "record_key": "key", "record_time": "timestamp", "time_type": "timestampType"}
+    mapped = queue_records(records.withColumnsRenamed(names))
+    assert mapped.select(records.columns).schema == records.schema
+    good = [ingest.good_readings(ingest.parse_feed(r), ["partition_id", "record_offset"]) for r in (records, mapped)]
+    assert good[0].count() > 0 and good[0].exceptAll(good[1]).isEmpty() and good[1].exceptAll(good[0]).isEmpty()
 
 
 def test_source_ingest_counts_and_decoding(spark, data_dir):

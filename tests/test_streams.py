@@ -7,12 +7,15 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from heatline.operators import alerts, ingest as ingest_ops
+from heatline.operators.udf import KeyedFunction
 from heatline.plans import jobs, streams
 from heatline.sources.tables import READINGS_SCHEMA
 from heatline.streaming import ingest, keyed
 from heatline.streaming import windows as stream_windows
+from heatline.streaming.process import keyed_process_stream
 from heatline.streaming.runner import drain, read_batches, write_batch
 from sql_compare import compare, duck
 
@@ -162,6 +165,55 @@ def test_window_min_stream_in_batches(spark, data_dir, readings_chunks, size, sl
     assert ok, (n, m)
 
 
+def session(spark, rows, out, size, slide):
+    """The windows closed after each of ``rows``, which arrive one by one: ``(start, id, minimum)``."""
+    after, seen = [], set()
+    for n, (name, ts, temperature) in enumerate(rows):
+        row = spark.createDataFrame([(n, name, ts, float(temperature))], READINGS_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{out}/rows")
+        stream_windows.window_min_stream(stream_of(spark, f"{out}/rows", READINGS_SCHEMA), out, f"{out}/cp", size, slide, delay=1)
+        now = {(int(r.window_start.timestamp()), r.id, r.min_temperature) for r in stream_windows.emitted_windows(spark, out).collect()}
+        after.append(now - seen)
+        seen = now
+    return after
+
+
+def test_windows_close_when_the_watermark_passes_their_end(spark, tmp_path):
+    a = [("s1", 199, 35.8), ("s6", 201, 15.4), ("s1", 209, 29), ("s1", 210, 28), ("s1", 201, 27), ("s1", 211, 26)]
+    # The fifth row is behind the watermark, but its window is still open.
+    assert session(spark, a, str(tmp_path / "tumbling"), 10, None) == [
+        set(), {(190, "s1", 35.8)}, set(), set(), set(), {(200, "s1", 27.0), (200, "s6", 15.4)}]
+    b = [("s1", 199, 35.8), ("s1", 200, 34), ("s1", 201, 33), ("s1", 204, 30), ("s1", 205, 29), ("s1", 206, 28)]
+    assert session(spark, b, str(tmp_path / "sliding"), 15, 5) == [
+        set(), set(), {(185, "s1", 35.8)}, set(), set(), {(190, "s1", 30.0)}]
+
+
+def test_keyed_function_keeps_state_and_timers_on_a_stream(spark, tmp_path):
+    class QuietFor10(KeyedFunction):
+        """Reports a key's number of readings once none came for 10 s."""
+
+        def process(self, state, row, ctx):
+            if "due" in state:
+                ctx.delete(state["due"])
+            state.update(id=row["id"], n=state.get("n", 0) + 1, due=ctx.clock + 10)
+            ctx.register(state["due"])
+            return ()
+
+        def on_timer(self, state, due, ctx):
+            return [(state["id"], due, state["n"])]
+
+    batches = [[(1, "a", 100), (2, "b", 101), (3, "a", 105)], [(4, "b", 109), (5, "c", 112)], [(6, "c", 140), (7, "a", 90)], [(8, "b", 141)]]
+    for n, rows in enumerate(batches):
+        spark.createDataFrame([(*r, 1.0) for r in rows], READINGS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/rows")
+        time.sleep(0.05)
+    rows = stream_of(spark, f"{tmp_path}/rows", READINGS_SCHEMA)
+    counts = keyed_process_stream(rows, QuietFor10, "id", "seq", "ts_sec", T.StructType().add("id", "string").add("due", "long").add("n", "long"))
+    drain(counts.writeStream.format("parquet").option("path", f"{tmp_path}/out"), f"{tmp_path}/cp")
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").collect())
+    # The late third reading of "a" counts. Timers at 150 and 151 are still pending.
+    assert got == [("a", 115, 3), ("b", 119, 2), ("c", 122, 1)]
+
+
 LINES = "line_id long, file string, line_no int, value string"
 
 
