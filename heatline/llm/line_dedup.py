@@ -93,11 +93,13 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     common = per_document.groupBy(*KEY).agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") >= min_documents)
     # Written first, so that the join knows the size: few keys are broadcast, and among many a very common line is split.
     common = materialize(common.select(*KEY), "common-keys")
-    repeated = materialize(lines.join(common, KEY, "left_semi").withColumn("batch", batch), "repeated-lines", ["batch"])
+    repeated = materialize(lines.join(common, KEY, "left_semi").withColumn("batch", batch), "repeated-lines")
+    # Written too, as the anti-join would otherwise be done before the aggregate, with all rows of a common line.
+    claims = materialize(repeated.groupBy("batch", *KEY).agg(F.max("doc").alias("keeper")), "claims", ["batch"])
 
     runs = LineRuns()
     for n in range(len(cuts), -1, -1):
-        runs.add(repeated.where(F.col("batch") == n).groupBy(*KEY).agg(F.max("doc").alias("keeper")))
+        runs.add(claims.where(F.col("batch") == n).select(*KEY, "keeper"))
 
     dropped = (repeated.join(runs.read(), KEY).where("doc != keeper")
                .groupBy("doc", "body").agg(F.collect_set("pos").alias("dropped")))
