@@ -1,9 +1,10 @@
 """Licences of files, by their headers or by the licence file of a directory above.
 
 Statements in files are compared with licence templates by the cosine of sparse
-TF-IDF vectors. A statement is a line, or the whole text if the file's name says
-that it is a licence file. Files without a statement of their own take the
-licence of the nearest directory above them that has a licence file.
+TF-IDF vectors. A statement is a line, a paragraph, or the whole text if the
+file's name says that it is a licence file. SPDX tags are taken as they stand.
+Files without a statement of their own take the licence of the nearest directory
+above them that has a licence file.
 """
 
 from __future__ import annotations
@@ -11,29 +12,27 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable
-from functools import reduce
+from collections.abc import Callable, Collection
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatline.llm.common import materialize
+from heatline.llm.license_texts import PARTS, RESERVED, TEMPLATES
 
-#: Usual notices, by SPDX identifier.
-TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "BSD-3-Clause": ["Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
-    "MIT": ["Released under the MIT License."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-}
 #: The smallest cosine at which a statement counts as a template's.
 LEAST_COSINE = 0.7
 LICENSE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([-._].*)?$"
 WORD = "[a-z0-9]+"
+#: Parts of words by which statements of licences differ from other text, most telling first.
+TELLING = ["licen", "redistribut", "hereby", "unencumbered", "advertising", "endorse", "warrant", "cc", "reserved"]
+#: Lines without letters and digits, which end a paragraph.
+GAP = r"\n(?:[^\p{L}\p{N}\n]*\n)+"
+_SPDX_ID = r"\(*[A-Za-z0-9](?:[\w.:-]*[A-Za-z0-9])?\+?\)*"
+SPDX_TAG = rf"(?i)SPDX-License-Identifier:[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*)"
+#: At the end of a line, behind any holder's name.
+RESERVED_RIGHTS = r"(?i)\ball rights reserved\P{L}*$"
 
 
 class Vectors:
@@ -49,6 +48,7 @@ class Vectors:
         holders = Counter(word for c in counts for word in c)
         self.other = math.log(1 + len(counts)) + 1
         self.idf = {word: math.log((1 + len(counts)) / (1 + n)) + 1 for word, n in sorted(holders.items())}
+        self.longest = max((len(t) for texts in templates.values() for t in texts), default=0)
         self.templates = []
         for c in counts:
             weights = {word: n * self.idf[word] for word, n in c.items()}
@@ -56,13 +56,18 @@ class Vectors:
             self.templates.append({word: w / norm for word, w in weights.items()})
 
     def signals(self, least_cosine: float) -> list[str]:
-        """Words of which a statement must hold at least one to reach ``least_cosine`` with any template.
+        """Words of which a statement must hold at least one.
 
-        A template's shortest words, which most text has too, are left out for
-        as long as their weights alone can't reach that cosine.
+        They are a template's most telling words. If it has none, its shortest
+        words, which most text has too, are left out for as long as their
+        weights alone can't reach ``least_cosine``.
         """
         found = set()
         for weights in self.templates:
+            telling = next(filter(None, ({w for w in weights if part in w} for part in TELLING)), None)
+            if telling:
+                found |= telling
+                continue
             left, total = set(weights), 0.0
             for word in sorted(weights, key=lambda w: (len(w), w)):
                 total += weights[word] ** 2
@@ -72,14 +77,29 @@ class Vectors:
             found |= left
         return sorted(found)
 
-    def can_match(self, words: Column, least_cosine: float) -> Column:
-        """Whether ``words`` has so many words of a template that the cosine can be reached."""
-        enough = []
-        for weights in self.templates:
+    def table(self, least_cosine: float) -> Column:
+        """The templates as one constant array of ``license, weights, words, versions, least``.
+
+        A statement needs ``least`` words of a template to reach the cosine.
+        """
+        rows = []
+        for name, weights in zip(self.licenses, self.templates):
             reached = accumulate(sorted((w * w for w in weights.values()), reverse=True))
             least = 1 + sum(total < least_cosine ** 2 for total in reached)
-            enough.append(F.size(F.array_intersect(words, F.array(*map(F.lit, sorted(weights))))) >= least)
-        return reduce(Column.__or__, enough)
+            versions = [word for word in weights if word.isdigit() and int(word)]
+            quoted = name.replace("\\", "\\\\").replace("'", "\\'")
+            rows.append(f"named_struct('license', '{quoted}', 'weights', {_constant_map({word: w * self.idf[word] for word, w in weights.items()})}, "
+                        f"'words', {_constant_array(weights)}, 'versions', {_constant_array(versions)}, 'least', {least})")
+        return F.expr(f"array({', '.join(rows)})")
+
+
+def _constant_map(values: dict[str, float]) -> str:
+    """SQL of few parts for any number of words, which Spark evaluates once."""
+    return f"cast(str_to_map('{','.join(f'{word}:{value!r}' for word, value in values.items())}', ',', ':') as map<string, double>)"
+
+
+def _constant_array(words: Collection[str]) -> str:
+    return f"split('{' '.join(words)}', ' ')" if words else "cast(array() as array<string>)"
 
 
 def _words(text: Column) -> Column:
@@ -87,27 +107,34 @@ def _words(text: Column) -> Column:
 
 
 def _statements(files: DataFrame, vectors: Vectors, least_cosine: float) -> DataFrame:
-    """``(path, words)`` of the lines, and of whole licence files, that can match a template."""
+    """``(path, text, named)`` of the statements that may name a licence; ``named`` is the one given by a fixed phrase.
+
+    A licence file's whole text is a statement if it is at most twice as long as
+    the longest template; longer texts are told by their titles and paragraphs.
+    """
     signal = rf"(?i)(?<![a-z0-9])(?:{'|'.join(vectors.signals(least_cosine))})(?![a-z0-9])"
-    lines = files.select("path", F.explode(F.split("text", "\n")).alias("text"))
-    whole = files.where(F.substring_index("path", "/", -1).rlike(LICENSE_FILE)).select("path", "text")
-    units = lines.unionByName(whole).where(F.col("text").rlike(signal))
-    # The array of one element gives the words a name, so that they are found once per statement.
-    words = F.array_sort(_words(F.col("text")))
-    return units.where(F.exists(F.array(words), lambda w: vectors.can_match(w, least_cosine))).select("path", words.alias("words"))
+    text = F.col("text")
+    files = files.where(text.rlike(signal) | text.rlike("(?i)all rights reserved"))
+    is_short_license = F.substring_index("path", "/", -1).rlike(LICENSE_FILE) & (F.length(text) <= 2 * vectors.longest)
+    parts = F.concat(F.split(text, "\n"), F.split(text, GAP), F.when(is_short_license, F.array(text)).otherwise(F.array()))
+    units = files.select("path", F.explode(F.array_distinct(parts)).alias("text"))
+    tag = F.regexp_extract(text, SPDX_TAG, 1)
+    named = F.when(tag != "", tag).when(text.rlike(RESERVED_RIGHTS), RESERVED)
+    return units.where(text.rlike(signal) | text.rlike(RESERVED_RIGHTS)).select("path", "text", named.alias("named"))
 
 
-def _lookup(values: dict[str, float], word: Column, other: float) -> Column:
-    return F.coalesce(F.try_element_at(F.create_map(*(F.lit(x) for pair in values.items() for x in pair)), word), F.lit(other))
+def _lookup(values: Column, word: Column, other: float) -> Column:
+    return F.coalesce(F.try_element_at(values, word), F.lit(other))
 
 
-def _adder(products: dict[str, float]) -> Callable[[Column, Column], Column]:
-    return lambda total, word: total + _lookup(products, word, 0.0)
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def _squared_norm(words: Column, vectors: Vectors) -> Column:
     """Of the TF-IDF vector of sorted words: each further copy of a word adds the next odd number of squares."""
-    squares = {word: idf ** 2 for word, idf in vectors.idf.items()}
+    squares = F.expr(_constant_map({word: idf ** 2 for word, idf in vectors.idf.items()}))
 
     def add(done: Column, word: Column) -> Column:
         copies = F.when(word == done["word"], done["copies"] + 1).otherwise(1)
@@ -119,17 +146,30 @@ def _squared_norm(words: Column, vectors: Vectors) -> Column:
 
 
 def _own_licenses(files: DataFrame, templates: dict[str, list[str]], least_cosine: float) -> DataFrame:
-    """``(path, license, similarity)`` of the files with a statement, by their best one."""
+    """``(path, rank, similarity, license)`` of the files with a statement, by their best one.
+
+    Numbers in a template other than 0 are those of a version, and must be in the statement too.
+    """
     vectors = Vectors(templates)
-    in_templates = F.filter("words", lambda word: F.array_contains(F.array(*map(F.lit, vectors.idf)), word))
-    units = _statements(files, vectors, least_cosine).select(
-        "path", F.sqrt(_squared_norm(F.col("words"), vectors)).alias("norm"), in_templates.alias("shared"))
-    cosines = []
-    for name, weights in zip(vectors.licenses, vectors.templates):
-        dot = F.aggregate("shared", F.lit(0.0), _adder({word: w * vectors.idf[word] for word, w in weights.items()}))
-        cosines.append(F.struct((dot / F.col("norm")).alias("similarity"), F.lit(name).alias("license")))
-    best = units.select("path", F.array_max(F.array(*cosines)).alias("best")).groupBy("path").agg(F.max("best").alias("best"))
-    return best.where(F.col("best.similarity") >= least_cosine).select("path", "best.*")
+    table = vectors.table(least_cosine)
+
+    def match(words: Column) -> Column:
+        def nearest(known: Column) -> Column:
+            near = F.filter(table, lambda t: (F.size(F.array_intersect(t["words"], known)) >= t["least"]) & (F.size(F.array_except(t["versions"], known)) == 0))
+            return F.array_max(F.transform(near, lambda t: F.struct(F.aggregate(
+                words, F.lit(0.0), lambda total, word: total + _lookup(t["weights"], word, 0.0)).alias("product"), t["license"].alias("license"))))
+
+        def cosine(near: Column) -> Column:
+            return F.when(near.isNotNull(), F.struct((near["product"] / F.sqrt(_squared_norm(words, vectors))).alias("similarity"), near["license"].alias("license")))
+
+        return _let(_let(F.array_intersect(F.expr(_constant_array(vectors.idf)), words), nearest), cosine)
+
+    named = F.struct(F.lit(1.0).alias("similarity"), F.col("named").alias("license"))
+    found = F.when(F.col("named").isNotNull(), F.array(named)).otherwise(F.transform(F.array(F.array_sort(_words(F.col("text")))), match))
+    best = _statements(files, vectors, least_cosine).select("path", F.explode(found).alias("best")).select("path", "best.*").where(F.col("similarity") >= least_cosine)
+    rank = F.coalesce(F.array_position(F.array(*map(F.lit, PARTS)), F.col("license")), F.lit(0))
+    rank = F.when(rank == 0, len(PARTS) + 1).otherwise(rank)
+    return best.groupBy("path").agg(F.max(F.struct(rank.alias("rank"), "similarity", "license")).alias("best")).select("path", "best.*")
 
 
 def _parent(path: Column) -> Column:
@@ -150,7 +190,7 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
     rows = files.select(F.coalesce(path_col, F.lit("")).alias("path"), F.col(text_col).alias("text"))
     own = materialize(_own_licenses(rows, templates or TEMPLATES, least_cosine), "own-licenses")
     in_directory = own.where(F.substring_index("path", "/", -1).rlike(LICENSE_FILE)).groupBy(_parent(F.col("path")).alias("directory")).agg(
-        F.max(F.struct("similarity", "license")).alias("given"))
+        F.max(F.struct("rank", "similarity", "license")).alias("given"))
 
     paths = rows.select("path").distinct()
     levels = F.split(_parent(F.col("path")), "/")
