@@ -24,6 +24,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from heatline.session import ship_package
 from heatline.sources.tables import read_table
@@ -43,6 +44,23 @@ def load_encoding(rank_lines: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(definition: bytes) -> Tokenizer:
+    return Tokenizer.from_buffer(definition)
+
+
+def encode(text: str, rank_lines: bytes, definition: bytes) -> np.ndarray:
+    """The token ids of ``text``.
+
+    The rank encoding is the faster one, but fails on white space of about a
+    million characters in a row; the tokenizer of the same vocabulary doesn't.
+    """
+    try:
+        return load_encoding(rank_lines).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(load_tokenizer(definition).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 class Packer:
     """Places pieces ``(doc_id, start, ids, doc_tokens)`` into windows of ``window`` tokens.
 
@@ -128,19 +146,20 @@ def pack_documents(docs: DataFrame, ranks_file: str, window: int = 1024, id_col:
     by the sum-of-squares rule. ``ids`` holds the piece's ids as little-endian
     unsigned 32-bit integers. ``start`` is the piece's place in its document,
     ``offset`` the one in its sequence. Rows that repeat an id are documents of
-    their own. The tokenizer's ranks are read on the driver and sent to the tasks.
+    their own. The tokenizer's ranks, and its definition in the ``.json`` file of
+    the same name, are read on the driver and sent to the tasks.
     """
     ship_package(docs.sparkSession)
-    rank_lines = Path(ranks_file).read_bytes()
+    rank_lines, definition = Path(ranks_file).read_bytes(), Path(ranks_file).with_suffix(".json").read_bytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, packer = load_encoding(rank_lines), Packer(window)
+        packer = Packer(window)
         sequence = TaskContext.get().partitionId() << 40
 
         def complete() -> Iterator[list]:
             for batch in batches:
                 for doc_id, text in zip(batch.column(0), batch.column(1)):
-                    ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), np.uint32(separator)).astype("<u4", copy=False)
+                    ids = np.append(encode(text.as_py() or "", rank_lines, definition), np.uint32(separator)).astype("<u4", copy=False)
                     for start in range(0, len(ids), window):
                         if done := packer.place((doc_id.as_py(), start, ids[start:start + window], len(ids))):
                             yield done
