@@ -23,7 +23,8 @@ from heatline.llm.common import free_name
 from heatline.session import ship_package
 from heatline.sources.tables import read_table
 
-WORD = re.compile(r"\w+")
+#: The dot above belongs to a word: lower-casing a dotted capital I leaves it behind the i.
+WORD = re.compile(r"\w[\w\u0307]*")
 ERRORS = 0.2
 #: Items with fewer words say too little to prove a copy.
 LEAST_WORDS = 8
@@ -32,6 +33,11 @@ PART_CHARS = 8_000_000
 MATCHES = "doc_id long, item_id long, distance int, item_words int, start int, end int"
 
 
+def _joined_words(text: str) -> str:
+    """The words of ``text`` in lower case; they are found before that, so that their number and places are the text's."""
+    return " ".join(WORD.findall(text)).lower()
+
+
 def best_match(item: list[str], text: list[str]) -> tuple[int, int]:
     """The smallest number of word edits between ``item`` and any stretch of ``text``, and the first place where such a stretch ends."""
     places: dict[str, int] = {}
@@ -60,7 +66,7 @@ class Benchmark:
         self.items = []
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            words = WORD.findall(text.lower())
+            words = _joined_words(text).split()
             if len(words) < LEAST_WORDS:
                 continue
             budget = int(errors * len(words))
@@ -77,8 +83,7 @@ class Benchmark:
         """``(item_id, distance, item_words, start, end)`` of each item within its budget, at its best place in the text."""
         if not self.items or not text:
             return []
-        lower = text.lower()
-        joined = f" {' '.join(WORD.findall(lower))} "
+        joined = f" {_joined_words(text)} "
         hits = [(end + 1 - size, n, first) for end, (size, owners) in self.automaton.iter(joined) for n, first in owners]
         if not hits:
             return []
