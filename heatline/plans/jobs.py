@@ -119,7 +119,8 @@ def _parsed_lines_job(spark: SparkSession, folder: str, run: str, use: Callable[
         finally:
             parsed.unpersist()
 
-    drain(_lines(spark, folder).writeStream.foreachBatch(write), f"{run}/checkpoint", trigger_interval)
+    lines = stream_table(spark, folder, "sensor_lines", max_bytes_per_trigger=None)
+    drain(lines.writeStream.foreachBatch(write), f"{run}/checkpoint", trigger_interval)
 
 
 FREEZING = T.StructType([

@@ -17,8 +17,8 @@ from heatline.streaming import keyed, windows as stream_windows
 from heatline.streaming.runner import drain, read_batches, write_batch
 
 
-def _readings(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(spark, folder, "readings").select("seq", "id", "ts_sec", "temperature")
+def _readings(spark: SparkSession, folder: str, **limit: int | None) -> DataFrame:
+    return stream_table(spark, folder, "readings", **limit).select("seq", "id", "ts_sec", "temperature")
 
 
 def _window_min(spark: SparkSession, folder: str, run: str | None, job: str, size: str, slide: str | None) -> DataFrame:
@@ -49,7 +49,7 @@ def stream_jump_alert(spark: SparkSession, folder: str, run: str | None = None)
     """Streaming jump alerts; each sensor's last reading is carried between micro-batches."""
     run = run or new_run_dir(spark, "stream_jump_alert")
     alerts = keyed.JumpAlerts(spark, f"{run}/state")
-    drain(_readings(spark, folder).writeStream.foreachBatch(
+    drain(_readings(spark, folder, max_bytes_per_trigger=None).writeStream.foreachBatch(
         lambda batch, n: write_batch(alerts.apply(batch, n), f"{run}/alerts", n)), f"{run}/checkpoint")
     return read_batches(spark, f"{run}/alerts", JUMP)
 
@@ -64,7 +64,7 @@ def stream_rolling_reduce(spark: SparkSession, folder: str, run: str | None = No
     """Streaming rolling reduce; each sensor's steps are carried between micro-batches."""
     run = run or new_run_dir(spark, "stream_rolling_reduce")
     reduce = keyed.RollingReduce(spark, f"{run}/state")
-    drain(_readings(spark, folder).writeStream.foreachBatch(
+    drain(_readings(spark, folder, max_bytes_per_trigger=None).writeStream.foreachBatch(
         lambda batch, n: write_batch(reduce.apply(batch, n), f"{run}/steps", n)), f"{run}/checkpoint")
     return read_batches(spark, f"{run}/steps", STEPS)
 
