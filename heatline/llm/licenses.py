@@ -185,14 +185,17 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
     and ``similarity`` the cosine there. All three are null for files without a
     licence. Paths are separated by ``/``; a null path is empty and a null text
     has no statement. Rows that repeat a path are one file and each get its
-    licence. If a directory has several licence files, the best match counts.
+    licence. If a directory has several licence files, the best match counts. If
+    none of them matches a template, ``found_in`` is still that directory, and the
+    licence is null: those of directories further up don't hold there.
     """
     rows = files.select(F.coalesce(path_col, F.lit("")).alias("path"), F.col(text_col).alias("text"))
     own = materialize(_own_licenses(rows, templates or TEMPLATES, least_cosine), "own-licenses")
-    in_directory = own.where(F.substring_index("path", "/", -1).rlike(LICENSE_FILE)).groupBy(_parent(F.col("path")).alias("directory")).agg(
-        F.max(F.struct("rank", "similarity", "license")).alias("given"))
-
     paths = rows.select("path").distinct()
+    license_files = paths.where(F.substring_index("path", "/", -1).rlike(LICENSE_FILE)).join(own, "path", "left")
+    given = F.when(F.col("license").isNotNull(), F.struct("rank", "similarity", "license"))
+    in_directory = license_files.groupBy(_parent(F.col("path")).alias("directory")).agg(F.max(given).alias("given"))
+
     levels = F.split(_parent(F.col("path")), "/")
     above = paths.join(own, "path", "left_anti").select("path", F.explode(F.concat(F.array(F.lit("")), F.transform(levels, lambda _, n: F.array_join(F.slice(levels, 1, n + 1), "/")))).alias("directory"))
     nearest = above.join(in_directory, "directory").groupBy("path").agg(F.max(F.struct(F.length("directory").alias("depth"), "directory", "given")).alias("near"))

@@ -25,3 +25,10 @@ import os"""
     }
     rows = licenses.scan_licenses(spark.createDataFrame([(path, text) for path, (_, text) in files.items()], "path string, text string")).collect()
     assert {r["path"]: r["license"] for r in rows} == {path: name for path, (name, _) in files.items()}
+
+
+def test_an_unknown_licence_file_ends_the_search(spark):
+    files = [("LICENSE", "Licensed under the Apache License, Version 2.0."), ("x.py", ""), ("vendor/LICENSE", "Ask A. Holder before any use."), ("vendor/lib/x.py", "")]
+    rows = licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    assert {r["path"]: (r["license"], r["found_in"]) for r in rows} == {
+        "LICENSE": ("Apache-2.0", "LICENSE"), "x.py": ("Apache-2.0", ""), "vendor/LICENSE": (None, "vendor"), "vendor/lib/x.py": (None, "vendor")}
