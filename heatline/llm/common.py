@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,21 @@ from heatline.session import new_run_dir
 #: The characters trimmed from line ends and between words: blank, tab, line feed, vertical tab, form feed, return.
 ASCII_SPACE = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: An odd number with well spread bits, 2**64 divided by the golden ratio.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+
+
+class Numbers(dict):
+    """Numbers its keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: bytes) -> int:
+        self[key] = number = len(self)
+        return number
+
+
+def longer_key(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hashes of word sequences, from those of their words but the last and those of the last."""
+    return (prefix ^ (prefix >> np.uint64(29))) * SPREAD + word
 
 
 def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:

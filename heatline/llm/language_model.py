@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatline.llm.common import materialize
+from heatline.llm.common import Numbers, longer_key, materialize
 from heatline.session import ship_package
 from heatline.sources.tables import read_table
 
@@ -38,8 +38,6 @@ PART_SEQUENCES = 1 << 21
 #: Marks around a text and their numbers in every block. No word has a blank in it.
 BEGIN, END = b" begin", b" end"
 BEGIN_KEY = xxhash.xxh64_intdigest(BEGIN)
-#: An odd number with well spread bits, 2**64 divided by the golden ratio.
-SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 BLOCKS = "block long, doc_ids array<long>, held_out array<boolean>, lengths array<int>, words array<int>, hashes array<long>"
 SEQUENCES = "block long, size int, part int, keys array<long>, counts array<long>"
@@ -47,14 +45,6 @@ TOTALS = "block long, size int, part int, totals array<long>, vocabulary long, t
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they are first asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self)
-        return number
-
-
 def _blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.RecordBatch]:
     """Texts as word numbers between ``BEGIN`` and ``END``, up to ``block_words`` to a block; a longer text has its own."""
     names = [field.split()[0] for field in BLOCKS.split(", ")]
@@ -71,13 +61,13 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.
         return pa.record_batch([pa.array([first + number]), *[pa.array([v], pa.list_(k)) for v, k in zip(values, kinds)]], names=names)
 
     done, size = 0, 0
-    numbers, doc_ids, held_out, texts = _Numbers(), [], [], []
+    numbers, doc_ids, held_out, texts = Numbers(), [], [], []
     for doc_id, held, text in rows():
         words = [BEGIN, *(text or b"").lower().split(), END]
         if size and size + len(words) > block_words:
             yield block(done)
             done, size = done + 1, 0
-            numbers, doc_ids, held_out, texts = _Numbers(), [], [], []
+            numbers, doc_ids, held_out, texts = Numbers(), [], [], []
         texts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
         doc_ids.append(doc_id)
         held_out.append(held)
@@ -106,8 +96,7 @@ def sequences(words: np.ndarray, hashes: np.ndarray, lengths: np.ndarray, order:
     key, found = own, []
     for size in range(1, order + 1):
         if size > 1:
-            before = np.concatenate((key[:1], key[:-1]))
-            key = (before ^ (before >> np.uint64(29))) * SPREAD + own
+            key = longer_key(np.concatenate((key[:1], key[:-1])), own)
         ends = np.flatnonzero(place >= size - 1)
         keys, last, inverse = np.unique(key[ends], return_index=True, return_inverse=True)
         at = np.full(len(words), -1)
