@@ -62,6 +62,7 @@ RISE_SCHEMA = T.StructType([
     T.StructField("armed_at", T.LongType()),
     T.StructField("fired_at", T.LongType()),
 ])
+TIMER_SCHEMA = T.StructType([*RISE_SCHEMA.fields, T.StructField("pending", T.BooleanType())])
 
 
 class RiseTimer:
@@ -110,10 +111,25 @@ def sustained_rise(df: DataFrame, delay: int = 10, initial: float | None = 0.0,
     into segments that are replayed independently, in parallel, by a
     vectorised per-partition scan over rows sorted by segment.
     """
+    return rise_timers(df, delay, initial, key, [order], seconds, value).drop("pending")
+
+
+def rise_timers(df: DataFrame, delay: int, initial: float | None, key: str, order: list[str], seconds: str, value: str,
+                start: DataFrame | None = None) -> DataFrame:
+    """The timers of ``sustained_rise``, with ``pending`` true for those that no reading has reached.
+
+    ``start`` has the ``key``, ``previous`` reading and pending deadline ``due`` of
+    sensors that were seen before.
+    """
     base = readings_in_order(df, value)
-    x = keyed_scan(base, [key], [order],
+    x = keyed_scan(base, [key], order,
                    Scan(prevs=[(value, "previous")], maxes=[(seconds, "clock", True)], dedup=True),
                    keep_bucket=True)
+    if start is None:
+        x = x.withColumn("_due", F.lit(None).cast("long"))
+    else:
+        x = x.join(start.select(key, F.col("previous").alias("_before"), F.col("due").alias("_due")), key, "left")
+        x = x.withColumn("previous", F.coalesce("previous", "_before")).drop("_before")
     first = F.col("previous").isNull()
     if initial is None:
         x = x.where(~first)
@@ -125,36 +141,31 @@ def sustained_rise(df: DataFrame, delay: int = 10, initial: float | None = 0.0,
     fall = F.coalesce((v < p) & ~F.isnan(v) & ~F.isnan(p), F.lit(False)).cast("int")
     x = x.withColumn("_fall", fall)
     # segment = number of falls before this row; a fall row closes its segment
-    x = keyed_scan(x, [key], [order], Scan(sums=[("_fall", "_falls_upto")]))
+    x = keyed_scan(x, [key], order, Scan(sums=[("_fall", "_falls_upto")]))
     x = x.withColumn("segment", F.col("_falls_upto") - F.col("_fall"))
 
     zero_resets = initial is not None
 
     def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cur, timer = None, None
+        current, timer = None, RiseTimer(delay, zero_resets)
         for pdf in batches:
-            out_id, out_arm, out_fire = [], [], []
-            rows = zip(pdf[key].tolist(), pdf["segment"].tolist(), pdf["clock"].tolist(),
-                       pdf[value].tolist(), pdf["previous"].tolist())
-            for k, sg, clock, temp, prev in rows:
-                if (k, sg) != cur:
-                    if timer is not None:
-                        for arm, fire in timer.finish():
-                            out_id.append(cur[0]); out_arm.append(arm); out_fire.append(fire)
-                    cur, timer = (k, sg), RiseTimer(delay, zero_resets)
-                for arm, fire in timer.step(clock, temp, prev):
-                    out_id.append(k); out_arm.append(arm); out_fire.append(fire)
-            if out_id:
-                yield pd.DataFrame({"id": out_id, "armed_at": out_arm, "fired_at": out_fire})
-        if timer is not None:
-            tail = timer.finish()
-            if tail:
-                yield pd.DataFrame({"id": [cur[0]] * len(tail), "armed_at": [a for a, _ in tail],
-                                    "fired_at": [f for _, f in tail]})
+            fired = []
+            for k, segment, clock, temp, prev, due in zip(*(pdf[c].tolist() for c in (key, "segment", "clock", value, "previous", "_due"))):
+                if (k, segment) != current:
+                    fired += [(current[0], *times, True) for times in timer.finish()]
+                    current = k, segment
+                    # A deadline from before is still pending in a sensor's first segment only.
+                    timer.due = int(due) if segment == 0 and due == due and due is not None else None
+                fired += [(k, *times, False) for times in timer.step(clock, temp, prev)]
+            if fired:
+                yield pd.DataFrame(fired, columns=TIMER_SCHEMA.names)
+        fired = [(current[0], *times, True) for times in timer.finish()]
+        if fired:
+            yield pd.DataFrame(fired, columns=TIMER_SCHEMA.names)
 
     ship_package(df.sparkSession)
-    seg = x.select(key, "segment", order, "clock", value, "previous")
+    seg = x.select(key, "segment", *order, "clock", value, "previous", "_due")
     return (seg.repartition(key, "segment")
-            .sortWithinPartitions(key, "segment", order)
-            .mapInPandas(replay, RISE_SCHEMA)
+            .sortWithinPartitions(key, "segment", *order)
+            .mapInPandas(replay, TIMER_SCHEMA)
             .withColumnRenamed("id", key))

@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heatline.operators import aggregates, ingest, routing
+from heatline.operators.alerts import RISE_SCHEMA
 from heatline.operators.scan import Scan, keyed_scan
 from heatline.session import new_run_dir
 from heatline.sinks import jdbc, kafka, kv, search
 from heatline.sources.tables import read_table, stream_table
 from heatline.streaming import ingest as stream_ingest
 from heatline.streaming import keyed, windows as stream_windows
+from heatline.streaming.ordered import drain_in_order
 from heatline.streaming.runner import VersionedTable, drain, read_batches, write_batch
 
 LINE_READING = T.StructType([
@@ -108,8 +110,12 @@ Deliver = Callable[[DataFrame], None]
 
 
 def _parsed_lines_job(spark: SparkSession, folder: str, run: str, use: Callable[[DataFrame, int], None],
-                      trigger_interval: str | None = None) -> None:
-    """Call ``use(good_readings, batch_id)`` per micro-batch, quarantining bad lines."""
+                      in_order: bool = False, trigger_interval: str | None = None) -> None:
+    """Call ``use(good_readings, batch_id)`` per micro-batch, quarantining bad lines.
+
+    With ``in_order``, micro-batches ascend in ``line_id``; otherwise they take files
+    as they came, which is the only way with a ``trigger_interval``.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.with_parsed(batch).persist()
         try:
@@ -119,8 +125,10 @@ def _parsed_lines_job(spark: SparkSession, folder: str, run: str, use: Callable[
         finally:
             parsed.unpersist()
 
-    lines = stream_table(spark, folder, "sensor_lines", max_bytes_per_trigger=None)
-    drain(lines.writeStream.foreachBatch(write), f"{run}/checkpoint", trigger_interval)
+    if in_order and not trigger_interval:
+        drain_in_order(spark, folder, "sensor_lines", "line_id", write, run)
+    else:
+        drain(_lines(spark, folder).writeStream.foreachBatch(write), f"{run}/checkpoint", trigger_interval)
 
 
 FREEZING = T.StructType([
@@ -300,8 +308,9 @@ def transform_job(spark: SparkSession, folder: str, run: str | None = None) -> D
         branches = routing.union_all(transform_branches(good), reduced)
         branches.write.mode("overwrite").partitionBy("label").parquet(f"{run}/out/batch={batch_id}")
 
-    _parsed_lines_job(spark, folder, run, use)
-    return read_batches(spark, f"{run}/out", TRANSFORM)
+    _parsed_lines_job(spark, folder, run, use, in_order=True)
+    others = read_batches(spark, f"{run}/out", TRANSFORM).where("label != 'reduce'")
+    return others.unionByName(keyed.current_results(spark, f"{run}/out", TRANSFORM, f"{run}/state", "line_id").where("label = 'reduce'"))
 
 
 JUMP_LINE = T.StructType([
@@ -318,8 +327,8 @@ def jump_alert_job(spark: SparkSession, folder: str, run: str | None = None, tri
     """
     run = run or new_run_dir(spark, "jump_alert")
     alerts = keyed.JumpAlerts(spark, f"{run}/state", order="line_id")
-    _parsed_lines_job(spark, folder, run, lambda good, n: write_batch(alerts.apply(good, n), f"{run}/alerts", n), trigger_interval)
-    return read_batches(spark, f"{run}/alerts", JUMP_LINE)
+    _parsed_lines_job(spark, folder, run, lambda good, n: write_batch(alerts.apply(good, n), f"{run}/alerts", n), True, trigger_interval)
+    return keyed.current_results(spark, f"{run}/alerts", JUMP_LINE, f"{run}/state", "line_id")
 
 
 def sustained_rise_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
@@ -327,37 +336,31 @@ def sustained_rise_job(spark: SparkSession, folder: str, run: str | None = None)
 
     The time at which a line is processed is taken as the largest event time of
     all lines up to it, so that a replay of the same lines gives the same
-    alerts. Deadlines that no later line of the sensor has reached stay pending.
+    alerts. Deadlines that this time hasn't reached stay pending.
     """
     run = run or new_run_dir(spark, "sustained_rise")
     clock = VersionedTable(spark, f"{run}/clock", T.StructType([T.StructField("ts_sec", T.LongType())]))
+    timers = keyed.RiseTimers(spark, f"{run}/state")
 
     def use(good: DataFrame, batch_id: int) -> None:
         before = clock.before(batch_id)
-        start = before.first().ts_sec if before is not None else None
-        now = F.greatest(F.col("now"), F.lit(start).cast("long"))
+        start = F.lit(before.first().ts_sec if before is not None else None).cast("long")
         timed = keyed_scan(good, [], ["line_id"], Scan(maxes=[("ts_sec", "now", True)]))
-        write_batch(timed.select("line_id", "id", now.alias("ts_sec"), "temperature"), f"{run}/timed", batch_id)
-        clock.write(good.agg(F.greatest(F.max("ts_sec"), F.lit(start).cast("long")).alias("ts_sec")), batch_id)
+        write_batch(timed.select("line_id", "id", F.greatest("now", start).alias("ts_sec"), "temperature"), f"{run}/timed", batch_id)
+        clock.write(good.agg(F.greatest(F.max("ts_sec"), start).alias("ts_sec")), batch_id)
+        timed = spark.read.schema(LINE_READING).parquet(f"{run}/timed/batch={batch_id}")
+        now = clock.before(batch_id + 1).first().ts_sec
+        write_batch(timers.apply(timed, ["line_id"], now, batch_id), f"{run}/alerts", batch_id)
 
-    _parsed_lines_job(spark, folder, run, use)
-    timed = spark.readStream.schema(LINE_READING).option("recursiveFileLookup", True).parquet(f"{run}/timed")
-    drain(keyed.stream_sustained_rise(timed, order="line_id").writeStream.format("parquet").option("path", f"{run}/alerts"),
-          f"{run}/checkpoint-alerts")
-    return spark.read.schema(keyed.RISE_SCHEMA).parquet(f"{run}/alerts")
+    _parsed_lines_job(spark, folder, run, use, in_order=True)
+    return read_batches(spark, f"{run}/alerts", RISE_SCHEMA)
 
 
 def window_min_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Parsed lines, 1 s watermark, minimum per 15 s window sliding every 5 s."""
     run = run or new_run_dir(spark, "window_min")
-    parsed = ingest.with_parsed(_lines(spark, folder))
-    good = ingest.good_readings(parsed, ["line_id"])
-    stream_windows.window_min_stream(good, run, f"{run}/checkpoint/windows", "15 seconds",
-                                     "5 seconds", delay=1, order="line_id")
+    _parsed_lines_job(spark, folder, run, stream_windows.window_min_step(spark, run, "15 seconds", "5 seconds", order="line_id"), in_order=True)
     stream_windows.flush_open_windows(spark, run)
-    bad = ingest.bad_lines(parsed, ["line_id", "file", "line_no", "value"])
-    drain(bad.writeStream.format("parquet").option("path", f"{run}/quarantine"),
-          f"{run}/checkpoint/quarantine")
     return stream_windows.emitted_windows(spark, run)
 
 

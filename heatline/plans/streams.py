@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heatline.operators import routing
+from heatline.operators.alerts import RISE_SCHEMA
 from heatline.session import new_run_dir
 from heatline.sources.tables import READINGS_SCHEMA, stream_table
 from heatline.streaming import keyed, windows as stream_windows
+from heatline.streaming.ordered import drain_in_order
 from heatline.streaming.runner import drain, read_batches, write_batch
 
 
-def _readings(spark: SparkSession, folder: str, **limit: int | None) -> DataFrame:
-    return stream_table(spark, folder, "readings", **limit).select("seq", "id", "ts_sec", "temperature")
+def _readings(spark: SparkSession, folder: str) -> DataFrame:
+    return stream_table(spark, folder, "readings").select("seq", "id", "ts_sec", "temperature")
 
 
 def _window_min(spark: SparkSession, folder: str, run: str | None, job: str, size: str, slide: str | None) -> DataFrame:
     run = run or new_run_dir(spark, job)
-    stream_windows.window_min_stream(_readings(spark, folder), run, f"{run}/checkpoint",
-                                     size, slide, delay=1, order="seq")
+    drain_in_order(spark, folder, "readings", "seq", stream_windows.window_min_step(spark, run, size, slide), run)
     stream_windows.flush_open_windows(spark, run)
     return stream_windows.emitted_windows(spark, run)
 
@@ -49,9 +50,8 @@ def stream_jump_alert(spark: SparkSession, folder: str, run: str | None = None)
     """Streaming jump alerts; each sensor's last reading is carried between micro-batches."""
     run = run or new_run_dir(spark, "stream_jump_alert")
     alerts = keyed.JumpAlerts(spark, f"{run}/state")
-    drain(_readings(spark, folder, max_bytes_per_trigger=None).writeStream.foreachBatch(
-        lambda batch, n: write_batch(alerts.apply(batch, n), f"{run}/alerts", n)), f"{run}/checkpoint")
-    return read_batches(spark, f"{run}/alerts", JUMP)
+    drain_in_order(spark, folder, "readings", "seq", lambda batch, n: write_batch(alerts.apply(batch, n), f"{run}/alerts", n), run)
+    return keyed.current_results(spark, f"{run}/alerts", JUMP, f"{run}/state")
 
 
 STEPS = T.StructType([
@@ -64,9 +64,8 @@ def stream_rolling_reduce(spark: SparkSession, folder: str, run: str | None = No
     """Streaming rolling reduce; each sensor's steps are carried between micro-batches."""
     run = run or new_run_dir(spark, "stream_rolling_reduce")
     reduce = keyed.RollingReduce(spark, f"{run}/state")
-    drain(_readings(spark, folder, max_bytes_per_trigger=None).writeStream.foreachBatch(
-        lambda batch, n: write_batch(reduce.apply(batch, n), f"{run}/steps", n)), f"{run}/checkpoint")
-    return read_batches(spark, f"{run}/steps", STEPS)
+    drain_in_order(spark, folder, "readings", "seq", lambda batch, n: write_batch(reduce.apply(batch, n), f"{run}/steps", n), run)
+    return keyed.current_results(spark, f"{run}/steps", STEPS, f"{run}/state")
 
 
 SILENT = T.StructType([
@@ -78,8 +77,7 @@ def silent_sensor_job(spark: SparkSession, folder: str, run: str | None = None)
     """Sensors that sent no newer reading for an hour of event time, reported while they are silent."""
     run = run or new_run_dir(spark, "silent_sensor")
     silent = keyed.SilentSensors(spark, f"{run}/state")
-    drain(_readings(spark, folder).writeStream.foreachBatch(
-        lambda batch, n: write_batch(silent.apply(batch, n), f"{run}/alerts", n)), f"{run}/checkpoint")
+    drain_in_order(spark, folder, "readings", "seq", lambda batch, n: write_batch(silent.apply(batch, n), f"{run}/alerts", n), run)
     return read_batches(spark, f"{run}/alerts", SILENT)
 
 
@@ -155,13 +153,13 @@ FROM readings
 
 
 def stream_sustained_rise_event(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
-    """Streaming sustained-rise alerts on each sensor's event clock.
+    """Sustained-rise alerts with each sensor's readings in the order of event time.
 
-    Timers fire when a later reading of the sensor reaches their deadline, so
-    the output is the batch ``sustained_rise`` without the timers still
-    pending when input stops.
+    Readings wait up to a minute of event time for earlier ones; those that come
+    later still are in ``<run>/state/late``. Readings and deadlines that the
+    watermark has not reached when input stops wait for the next call.
     """
     run = run or new_run_dir(spark, "stream_sustained_rise")
-    alerts_df = keyed.stream_sustained_rise(_readings(spark, folder), 10)
-    drain(alerts_df.writeStream.format("parquet").option("path", f"{run}/alerts"), f"{run}/checkpoint")
-    return spark.read.schema(keyed.RISE_SCHEMA).parquet(f"{run}/alerts")
+    rises = keyed.EventTimeRises(spark, f"{run}/state")
+    drain_in_order(spark, folder, "readings", "seq", lambda batch, n: write_batch(rises.apply(batch, n), f"{run}/alerts", n), run)
+    return read_batches(spark, f"{run}/alerts", RISE_SCHEMA)

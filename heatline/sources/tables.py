@@ -33,22 +33,19 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(p).isDirectory()
 
 
-def stream_table(spark: SparkSession, folder: str, name: str,
-                 max_bytes_per_trigger: int | None = 16 << 30) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, max_bytes_per_trigger: int = 16 << 30) -> DataFrame:
     """The same table as a file stream; each new part file is new input, oldest first.
 
-    A micro-batch takes whole files up to ``max_bytes_per_trigger``, or with None
-    all files that are present. Files written in parallel needn't be in the
-    order of their rows, so jobs that follow that order take them all at once.
+    A micro-batch takes whole files up to ``max_bytes_per_trigger``. Files written in
+    parallel needn't be in the order of their rows; jobs that follow that order
+    use ``heatline.streaming.ordered``.
 
     A single-file table is streamed from its folder with a glob filter, since a
     file stream needs a directory.
     """
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_bytes_per_trigger is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

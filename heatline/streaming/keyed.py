@@ -1,89 +1,144 @@
 """Per-sensor stream operators.
 
-``JumpAlerts`` and ``RollingReduce`` work on micro-batches with the batch
-operators, so a busy sensor's rows are spread over tasks, and carry one row per
-sensor from batch to batch in a versioned table. Sustained rises need timers
-and keep their state in Spark's state store.
+They work on micro-batches with the batch operators, so a busy sensor's rows are
+spread over tasks, and carry one row per sensor from batch to batch in a
+versioned table.
+
+Jump alerts and rolling reduces follow the order of the readings, but files can
+arrive late. So they keep the readings that they used. If a micro-batch brings
+earlier ones, the results that these change are found anew, and ``replaced`` says
+which rows of former micro-batches they stand for. ``current_results`` leaves
+those out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from heatline.operators.alerts import jump_alert
+from heatline.operators.alerts import TIMER_SCHEMA, jump_alert, rise_timers
 from heatline.operators.scan import Scan, keyed_scan
-from heatline.session import ship_package
-from heatline.streaming.runner import VersionedTable, write_batch
+from heatline.operators.watermarks import watermark_before
+from heatline.streaming.runner import VersionedTable, read_batches, write_batch
+
+REPLACED = T.StructType([T.StructField("id", T.StringType()), T.StructField("first", T.LongType()), T.StructField("last", T.LongType())])
+BATCH = T.StructField("batch", T.LongType())
+END_OF_ORDER = 2**63 - 1
+
+
+def current_results(spark: SparkSession, table: str, schema: T.StructType, root: str, order: str = "seq") -> DataFrame:
+    """The result rows that ``write_batch`` stored in ``table``, without those that later micro-batches replaced.
+
+    ``root`` is the folder of the operator that made them.
+    """
+    replaced = read_batches(spark, f"{root}/replaced", T.StructType([*REPLACED.fields, BATCH]))
+    if replaced.isEmpty():
+        return read_batches(spark, table, schema)
+    later = replaced.groupBy("id").agg(F.collect_list(F.struct("batch", "first", "last")).alias("later"))
+    rows = read_batches(spark, table, T.StructType([*schema.fields, BATCH])).join(later, "id", "left")
+    gone = F.exists("later", lambda r: (r["batch"] > F.col("batch")) & F.col(order).between(r["first"], r["last"]))
+    return rows.where(~F.coalesce(gone, F.lit(False))).select(*schema.names)
+
+
+class _UsedReadings:
+    """The readings of each micro-batch, kept under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.path, self.schema = spark, f"{root}/used", schema
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the readings; returns them as written."""
+        write_batch(rows, self.path, batch_id)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={batch_id}")
+
+    def before(self, batch_id: int) -> DataFrame:
+        rows = read_batches(self.spark, self.path, T.StructType([*self.schema.fields, BATCH]))
+        return rows.where(F.col("batch") < batch_id).drop("batch")
 
 
 class JumpAlerts:
-    """Jump alerts over micro-batches that arrive in the order of ``order``.
+    """Jump alerts over micro-batches, whatever their order.
 
-    The last reading of each sensor is carried under ``root``. Rows that come
-    after a later reading of their sensor was used, which are repeated or late
-    deliveries, raise no alert; they are written to ``<root>/behind``.
+    The last reading of each sensor is carried under ``root``. An earlier reading
+    that comes later can change two alerts, its own and that of the next reading.
     """
 
     def __init__(self, spark: SparkSession, root: str, threshold: float = 10.0, order: str = "seq"):
-        self.root = root
-        self.threshold = threshold
-        self.order = order
-        self.last = VersionedTable(spark, f"{root}/last", T.StructType([
-            T.StructField("id", T.StringType()), T.StructField(order, T.LongType()),
-            T.StructField("temperature", T.DoubleType())]))
+        schema = T.StructType([T.StructField("id", T.StringType()), T.StructField(order, T.LongType()), T.StructField("temperature", T.DoubleType())])
+        self.root, self.threshold, self.order = root, threshold, order
+        self.used = _UsedReadings(spark, root, schema)
+        self.last = VersionedTable(spark, f"{root}/last", schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The alerts of ``batch``: ``<order>, id, previous, current``."""
-        rows = batch.where("temperature is not null").select("id", self.order, "temperature")
+        """The alerts that ``batch`` adds or changes: ``<order>, id, previous, current``."""
+        order = F.col(self.order)
+        rows = self.used.add(batch.where("temperature is not null").select("id", self.order, "temperature"), batch_id)
         last = self.last.before(batch_id)
-        if last is not None:
-            seen = last.select("id", F.col(self.order).alias("_seen"))
-            rows = rows.join(seen, "id", "left")
-            new = F.col("_seen").isNull() | (F.col(self.order) > F.col("_seen"))
-            write_batch(rows.where(~new).drop("_seen"), f"{self.root}/behind", batch_id)
-            rows = rows.where(new).drop("_seen").unionByName(last)
-        latest = rows.groupBy("id").agg(F.max(self.order).alias(self.order),
-                                        F.max_by("temperature", self.order).alias("temperature"))
-        self.last.write(latest, batch_id)
-        return jump_alert(rows, self.threshold, order=self.order)
+        known = rows if last is None else rows.unionByName(last)
+        reading = F.struct(self.order, "temperature")
+        self.last.write(known.groupBy("id").agg(F.max(reading).alias("r")).select("id", "r.*"), batch_id)
+        if last is None:
+            return jump_alert(rows, self.threshold, order=self.order)
+
+        seen = last.select("id", order.alias("_seen"))
+        late = rows.join(seen, "id").where(order <= F.col("_seen")).groupBy("id").agg(F.min(self.order).alias("low"), F.max(self.order).alias("high"))
+        if late.isEmpty():
+            return jump_alert(known, self.threshold, order=self.order).join(seen, "id", "left").where(F.col("_seen").isNull() | (order > F.col("_seen"))).drop("_seen")
+        around = self.used.before(batch_id).join(late, "id")
+        sides = around.groupBy("id", "low", "high").agg(F.max(F.when(order < F.col("low"), reading)).alias("before"), F.min(F.when(order > F.col("high"), reading)).alias("after"))
+        write_batch(sides.select("id", F.col("low").alias("first"), F.coalesce(f"after.{self.order}", "high").alias("last")), f"{self.root}/replaced", batch_id)
+        known = known.unionByName(around.where(order.between(F.col("low"), F.col("high"))).select("id", self.order, "temperature"))
+        for side in ("before", "after"):
+            known = known.unionByName(sides.where(F.col(side).isNotNull()).select("id", f"{side}.*"))
+        changed = self.used.spark.read.schema(REPLACED).parquet(f"{self.root}/replaced/batch={batch_id}")
+        found = jump_alert(known, self.threshold, order=self.order).join(seen, "id", "left").join(changed, "id", "left")
+        fresh = F.col("_seen").isNull() | (order > F.col("_seen")) | F.coalesce(order.between(F.col("first"), F.col("last")), F.lit(False))
+        return found.where(fresh).select(self.order, "id", "previous", "current")
 
 
 class RollingReduce:
-    """The rolling reduce over micro-batches: step n carries the first time plus
-    n - 1 and the n-th value plus ``add``. Every row counts, copies included.
-    The steps and the first time of each sensor are carried under ``root``.
+    """The rolling reduce over micro-batches, whatever their order: step n carries
+    the first time plus n - 1 and the n-th value plus ``add``. Every row counts,
+    copies included. The steps and the first and last reading of each sensor are
+    carried under ``root``. An earlier reading that comes later shifts all later steps.
     """
 
     def __init__(self, spark: SparkSession, root: str, add: float = 10.0, order: str = "seq"):
-        self.add = add
-        self.order = order
-        self.done = VersionedTable(spark, root, T.StructType([
-            T.StructField("id", T.StringType()), T.StructField("steps", T.LongType()),
-            T.StructField("first_ts", T.LongType())]))
+        long = T.LongType()
+        self.root, self.add, self.order = root, add, order
+        self.used = _UsedReadings(spark, root, T.StructType([
+            T.StructField("id", T.StringType()), T.StructField(order, long), T.StructField("ts_sec", long), T.StructField("temperature", T.DoubleType())]))
+        self.done = VersionedTable(spark, f"{root}/done", T.StructType([
+            T.StructField("id", T.StringType()), *[T.StructField(c, long) for c in ("steps", "first_order", "first_ts", "last_order")]]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """One row per row of ``batch``: ``id, step, <order>, ts_sec, temperature``."""
-        rows = batch.select("id", self.order, "ts_sec", "temperature")
-        own = rows.groupBy("id").agg(F.count(F.lit(1)).alias("own"), F.min_by("ts_sec", self.order).alias("own_ts"))
+        """The steps that ``batch`` adds or changes: ``id, step, <order>, ts_sec, temperature``."""
+        order = F.col(self.order)
+        rows = self.used.add(batch.select("id", self.order, "ts_sec", "temperature"), batch_id)
         done = self.done.before(batch_id)
         if done is None:
             done = rows.sparkSession.createDataFrame([], self.done.schema)
-        steps = F.coalesce("steps", F.lit(0))
+        own = rows.groupBy("id").agg(F.count(F.lit(1)).alias("own"), F.min(F.struct(order.alias("first_order"), F.col("ts_sec").alias("first_ts"))).alias("own_first"),
+                                     F.max(self.order).alias("own_last"))
+        former = F.when(F.col("steps").isNotNull(), F.struct("first_order", "first_ts"))
         self.done.write(own.join(done, "id", "full").select(
-            "id", (steps + F.coalesce("own", F.lit(0))).alias("steps"),
-            F.coalesce("first_ts", "own_ts").alias("first_ts")), batch_id)
-        scanned = keyed_scan(rows, ["id"], [self.order], Scan(count="own", firsts=[("ts_sec", "own_ts")]))
-        step = steps + F.col("own")
+            "id", (F.coalesce("steps", F.lit(0)) + F.coalesce("own", F.lit(0))).alias("steps"), F.least(former, "own_first").alias("first"),
+            F.greatest("last_order", "own_last").alias("last_order")).select("id", "steps", "first.*", "last_order"), batch_id)
+
+        steps = done.select("id", "steps")
+        late = rows.join(done, "id").where(order <= F.col("last_order")).groupBy("id").agg(F.min(self.order).alias("low"))
+        if not late.isEmpty():
+            write_batch(late.select("id", F.col("low").alias("first"), F.lit(END_OF_ORDER).alias("last")), f"{self.root}/replaced", batch_id)
+            again = self.used.before(batch_id).join(late, "id").where(order >= F.col("low")).drop("low")
+            steps = steps.join(again.groupBy("id").agg(F.count(F.lit(1)).alias("again")), "id", "left").select(
+                "id", (F.col("steps") - F.coalesce("again", F.lit(0))).alias("steps"))
+            rows = rows.unionByName(again)
+        first = self.done.before(batch_id + 1).select("id", "first_ts")
+        scanned = keyed_scan(rows, ["id"], [self.order], Scan(count="own")).join(first, "id").join(steps, "id", "left")
+        step = F.coalesce("steps", F.lit(0)) + F.col("own")
         temperature = F.when(step == 1, F.col("temperature")).otherwise(F.col("temperature") + self.add)
-        return scanned.join(done, "id", "left").select(
-            "id", step.alias("step"), self.order,
-            (F.coalesce("first_ts", "own_ts") + step - 1).alias("ts_sec"), temperature.alias("temperature"))
+        return scanned.select("id", step.alias("step"), self.order, (F.col("first_ts") + step - 1).alias("ts_sec"), temperature.alias("temperature"))
 
 
 class SilentSensors:
@@ -132,55 +187,70 @@ class SilentSensors:
         return alerts.select("id", F.col("latest").alias("last_seen"), (F.col("latest") + self.silence).alias("alert_at"))
 
 
-class SustainedRiseProcessor(StatefulProcessor):
-    """The sustained-rise timer rules on each sensor's event clock (the
-    largest event time seen so far), applied in arrival order. State: the
-    previous reading, the pending deadline and the clock. A deadline fires
-    when a later reading of the sensor moves the clock to or past it; a
-    deadline still pending when input stops stays in the state."""
+class RiseTimers:
+    """Sustained rises over micro-batches whose rows go on where those before ended.
 
-    def __init__(self, delay: int = 10, order: str = "seq"):
-        self.delay = delay
-        self.order = order
+    Each sensor's previous reading and pending deadline are carried under ``root``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, delay: int = 10):
+        self.spark, self.root, self.delay = spark, root, delay
+        self.timers = VersionedTable(spark, f"{root}/timers", T.StructType([
+            T.StructField("id", T.StringType()), T.StructField("previous", T.DoubleType()), T.StructField("due", T.LongType()),
+            T.StructField("reached", T.BooleanType())]))
+
+    def apply(self, rows: DataFrame, order: list[str], now: int | None, batch_id: int) -> DataFrame:
+        """The alerts up to time ``now``, that of the last row of any sensor: ``id, armed_at, fired_at``."""
+        timers = self.timers.before(batch_id)
+        if timers is None:
+            timers = self.spark.createDataFrame([], self.timers.schema)
+        timers = timers.select("id", "previous", F.when(~F.col("reached"), F.col("due")).alias("due"))
+        write_batch(rise_timers(rows, self.delay, 0.0, "id", order, "ts_sec", "temperature", timers), f"{self.root}/rises", batch_id)
+        rises = self.spark.read.schema(TIMER_SCHEMA).parquet(f"{self.root}/rises/batch={batch_id}")
+        last = rows.where("temperature is not null").groupBy("id").agg(F.max_by("temperature", F.struct(*order)).alias("last"))
+        pending = rises.where("pending").select("id", F.col("fired_at").alias("pending"))
+        both = timers.join(last, "id", "full").join(pending, "id", "left")
+        due = F.when(F.col("last").isNull(), F.col("due")).otherwise(F.col("pending"))
+        reached = F.coalesce(due <= F.lit(now).cast("long"), F.lit(False))
+        self.timers.write(both.select("id", F.coalesce("last", "previous").alias("previous"), due.alias("due"), reached.alias("reached")), batch_id)
+        # These deadlines passed without a later reading of their sensor.
+        silent = self.timers.before(batch_id + 1).where("reached").select("id", (F.col("due") - self.delay).alias("armed_at"), F.col("due").alias("fired_at"))
+        return rises.where("not pending").drop("pending").unionByName(silent)
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.st = handle.getValueState("rise", "previous double, due long, clock long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        from heatline.operators.alerts import RiseTimer
-        pdf = pd.concat(list(rows)).sort_values(self.order, kind="stable").drop_duplicates(self.order)
-        prev, due, clock = self.st.get() if self.st.exists() else (0.0, None, None)
-        timer = RiseTimer(self.delay, zero_resets=True)
-        timer.due = due
-        arm, fire = [], []
-        for ts, temp in zip(pdf["ts_sec"].tolist(), pdf["temperature"].tolist()):
-            clock = ts if clock is None else max(clock, ts)
-            for a, f in timer.step(clock, temp, prev):
-                arm.append(a)
-                fire.append(f)
-            prev = temp
-        self.st.update((float(prev), timer.due, clock))
-        if arm:
-            yield pd.DataFrame({"id": key[0], "armed_at": arm, "fired_at": fire})
-
-    def close(self) -> None:
-        pass
-
-
-RISE_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("armed_at", T.LongType()),
-    T.StructField("fired_at", T.LongType()),
-])
-
-
-def stream_sustained_rise(readings: DataFrame, delay: int = 10, key: str = "id",
-                          order: str = "seq") -> DataFrame:
-    """Streaming sustained-rise alerts on each sensor's event clock."""
-    ship_package(readings.sparkSession)
-    return (readings.where(readings["temperature"].isNotNull())
-            .select(order, key, "ts_sec", "temperature")
-            .groupBy(key)
-            .transformWithStateInPandas(SustainedRiseProcessor(delay, order),
-                                        outputStructType=RISE_SCHEMA, outputMode="Append",
-                                        timeMode="None"))
+
+class EventTimeRises:
+    """Sustained rises in the order of event time.
+
+    The watermark trails the largest event time of all sensors by ``lateness``
+    seconds. Readings wait under ``root`` until it has reached them, and are then
+    applied in the order of their event times. Readings that arrive behind it come
+    too late for that; they go to ``<root>/late``. Micro-batches must come in the order of
+    ``order``, but where they are cut doesn't matter.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, delay: int = 10, lateness: int = 60, order: str = "seq"):
+        self.root, self.lateness, self.order = root, lateness, order
+        self.timers = RiseTimers(spark, root, delay)
+        self.waiting = VersionedTable(spark, f"{root}/waiting", T.StructType([
+            T.StructField("id", T.StringType()), T.StructField(order, T.LongType()), T.StructField("ts_sec", T.LongType()), T.StructField("temperature", T.DoubleType())]))
+        self.clock = VersionedTable(spark, f"{root}/clock", T.StructType([T.StructField("ts_sec", T.LongType())]))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The alerts that the watermark has reached: ``id, armed_at, fired_at``."""
+        clock = self.clock.before(batch_id)
+        start = F.lit(None if clock is None else clock.first().ts_sec).cast("long")
+        timed = watermark_before(batch.select("id", self.order, "ts_sec", "temperature"), delay=0, order=self.order, out="_clock")
+        late = F.coalesce(F.col("ts_sec") <= F.greatest("_clock", start) - self.lateness, F.lit(False))
+        timed = timed.select("id", self.order, "ts_sec", "temperature", late.alias("late")).persist()
+        try:
+            self.clock.write(timed.agg(F.greatest(F.max("ts_sec"), start).alias("ts_sec")), batch_id)
+            now = self.clock.before(batch_id + 1).first().ts_sec
+            watermark = None if now is None else now - self.lateness
+            write_batch(timed.where("late").drop("late"), f"{self.root}/late", batch_id)
+            rows, before = timed.where("not late").drop("late"), self.waiting.before(batch_id)
+            rows = rows if before is None else rows.unionByName(before)
+            reached = F.coalesce(F.col("ts_sec") <= F.lit(watermark).cast("long"), F.lit(False))
+            self.waiting.write(rows.where(~reached), batch_id)
+            return self.timers.apply(rows.where(reached), ["ts_sec", self.order], watermark, batch_id)
+        finally:
+            timed.unpersist()

@@ -23,6 +23,8 @@ Open windows are bounded by keys times windows per watermark delay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,13 +48,13 @@ def _min_windows(df: DataFrame) -> DataFrame:
             .agg(F.min("min_temperature").alias("min_temperature")))
 
 
-def window_min_stream(stream: DataFrame, out_dir: str, checkpoint: str,
-                      size: str | int, slide: str | int | None = None, delay: int = 1,
-                      key: str = "id", order: str = "seq", seconds: str = "ts_sec",
-                      value: str = "temperature") -> StreamingQuery:
-    """Run the windowed minimum over ``stream``; closed windows go to
+def window_min_step(spark: SparkSession, out_dir: str, size: str | int, slide: str | int | None = None, delay: int = 1,
+                    key: str = "id", order: str = "seq", seconds: str = "ts_sec",
+                    value: str = "temperature") -> Callable[[DataFrame, int], None]:
+    """A function that adds a micro-batch, given with its id, to the windowed minimum under ``out_dir``.
+
+    Micro-batches must come in the order of ``order``. Closed windows go to
     ``<out_dir>/windows``. Call ``flush_open_windows`` once input has ended."""
-    spark = stream.sparkSession
     state = VersionedTable(spark, f"{out_dir}/_state", WINDOW_SCHEMA)
     meta = VersionedTable(spark, f"{out_dir}/_meta", META_SCHEMA)
 
@@ -87,7 +89,13 @@ def window_min_stream(stream: DataFrame, out_dir: str, checkpoint: str,
         finally:
             merged.unpersist()
 
-    return drain(stream.writeStream.foreachBatch(process), checkpoint)
+    return process
+
+
+def window_min_stream(stream: DataFrame, out_dir: str, checkpoint: str, size: str | int, slide: str | int | None = None, **settings) -> StreamingQuery:
+    """Run ``window_min_step`` over the micro-batches of ``stream``."""
+    step = window_min_step(stream.sparkSession, out_dir, size, slide, **settings)
+    return drain(stream.writeStream.foreachBatch(step), checkpoint)
 
 
 def flush_open_windows(spark: SparkSession, out_dir: str) -> None:

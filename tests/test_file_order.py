@@ -7,9 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from heatline.operators.alerts import jump_alert
 from heatline.plans import jobs, streams
-from heatline.sources.tables import read_table
 
 
 def write_large(rows: pa.Table, path: str, modified: int) -> None:
@@ -25,35 +23,53 @@ def write_large(rows: pa.Table, path: str, modified: int) -> None:
     os.utime(path, (modified, modified))
 
 
-@pytest.fixture(scope="module")
-def reversed_tables(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("reversed")
-    seq = list(range(1, 9))
-    temperatures = [10.0, 30.0, 31.0, 5.0, 50.0, 51.0, 20.0, 21.0]
-    readings = pa.table({"seq": seq, "id": ["a"] * 8, "ts_sec": [100 + n for n in seq], "temperature": temperatures})
-    lines = pa.table({"line_id": seq, "file": ["f"] * 8, "line_no": pa.array(seq, pa.int32()),
-                      "value": [f"a,{100 + n},{t}" for n, t in zip(seq, temperatures)]})
+#: Made up: two sensors, a copy, late event times and a silence of more than an hour.
+SEQ = [1, 2, 3, 4, 5, 6, 6, 7, 8, 9, 10, 11]
+IDS = ["a", "a", "b", "a", "a", "a", "a", "b", "a", "a", "b", "a"]
+TIMES = [101, 103, 104, 102, 118, 131, 131, 90, 140, 5000, 5002, 5100]
+TEMPERATURES = [10.0, 30.0, 31.0, 5.0, 50.0, 51.0, 51.0, 20.0, 21.0, 22.0, 33.0, 23.0]
+
+
+def make_tables(folder, write) -> str:
+    readings = pa.table({"seq": SEQ, "id": IDS, "ts_sec": TIMES, "temperature": TEMPERATURES})
+    lines = pa.table({"line_id": SEQ, "file": ["f"] * 12, "line_no": pa.array(SEQ, pa.int32()),
+                      "value": [f"{i},{s},{t}" for i, s, t in zip(IDS, TIMES, TEMPERATURES)]})
     for name, table in (("readings", readings), ("sensor_lines", lines)):
         os.mkdir(folder / f"{name}.parquet")
-        write_large(table.slice(4), f"{folder}/{name}.parquet/part-1.parquet", 1_000_000_000)
-        write_large(table.slice(0, 4), f"{folder}/{name}.parquet/part-0.parquet", 1_000_000_100)
+        write(table, f"{folder}/{name}.parquet")
     return str(folder)
 
 
-def rows_of(df):
-    return sorted(map(tuple, df.collect()))
+@pytest.fixture(scope="module")
+def tables(tmp_path_factory):
+    """The same rows in one small file, and in large files of which the last has the first rows."""
+    def in_reverse(table: pa.Table, path: str) -> None:
+        write_large(table.slice(8), f"{path}/part 0%.parquet", 1_000_000_000)
+        write_large(table.slice(4, 4), f"{path}/part 1.parquet", 1_000_000_100)
+        write_large(table.slice(0, 4), f"{path}/part 2.parquet", 1_000_000_200)
+
+    return (make_tables(tmp_path_factory.mktemp("small"), lambda table, path: pq.write_table(table, f"{path}/part.parquet")),
+            make_tables(tmp_path_factory.mktemp("large"), in_reverse))
+
 
+@pytest.mark.parametrize("query", [
+    streams.stream_tumbling_min, streams.stream_sliding_min, streams.silent_sensor_job, streams.stream_sustained_rise_event, streams.stream_jump_alert,
+    streams.stream_rolling_reduce, jobs.window_min_job, jobs.jump_alert_job, jobs.sustained_rise_job, jobs.transform_job])
+def test_results_follow_the_rows_and_not_the_files(spark, tables, tmp_path, query):
+    small, large = tables
+    expected = sorted(map(repr, query(spark, small).collect()))
+    assert expected
+    assert sorted(map(repr, query(spark, large, run=str(tmp_path)).collect())) == expected
+    assert len(os.listdir(f"{tmp_path}/checkpoint/commits")) > 2, "several micro-batches"
 
-def test_alerts_follow_the_rows_and_not_the_files(spark, reversed_tables):
-    expected = rows_of(jump_alert(read_table(spark, reversed_tables, "readings")))
-    assert len(expected) == 4
-    assert rows_of(streams.stream_jump_alert(spark, reversed_tables)) == expected
-    assert rows_of(jobs.jump_alert_job(spark, reversed_tables)) == expected
 
+@pytest.mark.parametrize("query", [streams.stream_jump_alert, streams.stream_rolling_reduce])
+def test_earlier_rows_in_a_later_run_change_the_results(spark, tmp_path, query):
+    def add_last(table: pa.Table, path: str) -> None:
+        pq.write_table(table.slice(5), f"{path}/late.parquet")
 
-def test_steps_follow_the_rows_and_not_the_files(spark, reversed_tables):
-    steps = rows_of(streams.stream_rolling_reduce(spark, reversed_tables).select("seq", "step", "ts_sec"))
-    assert steps == [(n, n, 100 + n) for n in range(1, 9)]
-    reduced = jobs.transform_job(spark, reversed_tables).where("label = 'reduce'")
-    assert sorted(r.ts_sec for r in reduced.collect()) == [100 + n for n in range(1, 9)]
-    assert min(reduced.collect(), key=lambda r: r.ts_sec).temperature == 10.0
+    folder = make_tables(tmp_path, add_last)
+    query(spark, folder, run=f"{tmp_path}/run")
+    pq.write_table(pa.table({"seq": SEQ[:5], "id": IDS[:5], "ts_sec": TIMES[:5], "temperature": TEMPERATURES[:5]}), f"{folder}/readings.parquet/early.parquet")
+    resumed = sorted(map(repr, query(spark, folder, run=f"{tmp_path}/run").collect()))
+    assert resumed == sorted(map(repr, query(spark, folder).collect()))

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import types as T
 
 from heatline.operators import alerts, ingest as ingest_ops
+from heatline.operators.aggregates import rolling_reduce
 from heatline.operators.udf import KeyedFunction
 from heatline.plans import jobs, streams
 from heatline.sources.tables import READINGS_SCHEMA
@@ -127,14 +128,30 @@ def test_silent_sensors_are_reported_once(spark, tmp_path):
         assert sorted(got) == sorted(expected)
 
 
-def test_late_deliveries_are_kept_aside(spark, tmp_path):
-    step = keyed.JumpAlerts(spark, str(tmp_path))
-    first = spark.createDataFrame([(5, "a", 0, 10.0)], READINGS_SCHEMA)
-    late = spark.createDataFrame([(3, "a", 0, 50.0), (6, "a", 0, 30.0)], READINGS_SCHEMA)
-    assert step.apply(first, 0).count() == 0
-    for _ in range(2):  # a repeated micro-batch gives the same alerts
-        assert [tuple(r) for r in step.apply(late, 1).collect()] == [(6, "a", 10.0, 30.0)]
-    assert [r.seq for r in spark.read.parquet(f"{tmp_path}/behind").collect()] == [3]
+def in_batches(spark, step, rows, sizes, root, schema, order="seq"):
+    """What stands after ``rows`` were applied in micro-batches of these sizes, each of them twice."""
+    at = 0
+    for n, size in enumerate(sizes):
+        batch = spark.createDataFrame(rows[at:at + size], READINGS_SCHEMA)
+        for _ in range(2):
+            write_batch(step.apply(batch, n), f"{root}/results", n)
+        at += size
+    assert at == len(rows)
+    return sorted(map(tuple, keyed.current_results(spark, f"{root}/results", schema, root).collect()))
+
+
+#: Made up: sensor "a" is busy, "b" has two readings, some rows are copies, and one sensor comes last.
+SHUFFLED = [(seq, "b" if seq in (5, 33) else "c" if seq > 37 else "a", 100 + seq, None if seq % 11 == 0 else float(seq * seq % 41)) for seq in [
+    20, 21, 22, 30, 33, 3, 25, 23, 23, 31, 40, 1, 2, 5, 24, 32, 34, 35, 4, 20, 39, 36, 6]]
+
+
+@pytest.mark.parametrize("sizes", [[23], [5, 1, 3, 14]])
+def test_readings_in_any_order_give_the_batch_results(spark, tmp_path, sizes):
+    whole = spark.createDataFrame(SHUFFLED, READINGS_SCHEMA)
+    jumps = in_batches(spark, keyed.JumpAlerts(spark, f"{tmp_path}/j"), SHUFFLED, sizes, f"{tmp_path}/j", streams.JUMP)
+    assert jumps == sorted(map(tuple, alerts.jump_alert(whole).collect())) and len(jumps) > 5
+    steps = in_batches(spark, keyed.RollingReduce(spark, f"{tmp_path}/r"), SHUFFLED, sizes, f"{tmp_path}/r", streams.STEPS)
+    assert steps == sorted(map(tuple, rolling_reduce(whole).select(*streams.STEPS.names).collect()))
 
 
 def test_records_reach_the_given_delivery(spark, data_dir, tmp_path):
@@ -143,16 +160,6 @@ def test_records_reach_the_given_delivery(spark, data_dir, tmp_path):
         assert sorted(map(repr, spark.read.parquet(f"{tmp_path}/{name}").collect())) == sorted(map(repr, wrote.collect()))
 
 
-def test_keyed_streams_run_with_the_default_state_store(spark, data_dir):
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
-    try:
-        assert streams.stream_sustained_rise_event(spark, f"{data_dir}/sf0.001").count() > 0
-    finally:
-        spark.conf.set(key, before)
-
-
 @pytest.mark.parametrize("size,slide", [(10, None), (15, 5)])
 def test_window_min_stream_in_batches(spark, data_dir, readings_chunks, size, slide):
     from heatline.plans.streams import _stream_window_sql
@@ -188,7 +195,8 @@ def test_windows_close_when_the_watermark_passes_their_end(spark, tmp_path):
         set(), set(), {(185, "s1", 35.8)}, set(), set(), {(190, "s1", 30.0)}]
 
 
-def test_keyed_function_keeps_state_and_timers_on_a_stream(spark, tmp_path):
+@pytest.mark.parametrize("store", ["HDFSBackedStateStoreProvider", "RocksDBStateStoreProvider"])
+def test_keyed_function_keeps_state_and_timers_on_a_stream(spark, tmp_path, store):
     class QuietFor10(KeyedFunction):
         """Reports a key's number of readings once none came for 10 s."""
 
@@ -208,7 +216,13 @@ def test_keyed_function_keeps_state_and_timers_on_a_stream(spark, tmp_path):
         time.sleep(0.05)
     rows = stream_of(spark, f"{tmp_path}/rows", READINGS_SCHEMA)
     counts = keyed_process_stream(rows, QuietFor10, "id", "seq", "ts_sec", T.StructType().add("id", "string").add("due", "long").add("n", "long"))
-    drain(counts.writeStream.format("parquet").option("path", f"{tmp_path}/out"), f"{tmp_path}/cp")
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, f"org.apache.spark.sql.execution.streaming.state.{store}")
+    try:
+        drain(counts.writeStream.format("parquet").option("path", f"{tmp_path}/out"), f"{tmp_path}/cp")
+    finally:
+        spark.conf.set(key, before)
     got = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").collect())
     # The late third reading of "a" counts. Timers at 150 and 151 are still pending.
     assert got == [("a", 115, 3), ("b", 119, 2), ("c", 122, 1)]
@@ -234,15 +248,37 @@ def test_landing_ingest_resumes(spark, data_dir):
     assert ids.distinct().count() == lines.count()
 
 
-def test_stream_rise_is_batch_without_pending(spark, data_dir, readings_chunks):
-    out = tempfile.mkdtemp(prefix="rise-")
-    s = stream_of(spark, readings_chunks, READINGS_SCHEMA)
-    drain(keyed.stream_sustained_rise(s).writeStream.format("parquet").option("path", f"{out}/a"),
-          f"{out}/cp")
-    got = set(map(tuple, spark.read.parquet(f"{out}/a").collect()))
-    batch = set(map(tuple, alerts.sustained_rise(
-        spark.read.parquet(f"{data_dir}/sf0.01/readings.parquet")).collect()))
-    assert got <= batch
-    pending = batch - got
-    # only each sensor's last deadline can still be pending
-    assert len({r[0] for r in pending}) == len(pending)
+def replayed_rises(rows, delay=10, lateness=60):
+    """The timer rules reading by reading, in the order of event time, up to the last watermark."""
+    clock, kept = None, []
+    for row in sorted(set(rows)):
+        if clock is None or row[2] > clock - lateness:
+            kept.append(row)
+        clock = row[2] if clock is None else max(clock, row[2])
+    alerts, sensors = [], {}
+    for seq, name, ts, t in sorted(kept, key=lambda r: (r[2], r[0])):
+        if ts > clock - lateness or t is None:
+            continue
+        previous, due = sensors.get(name, (0.0, None))
+        if due is not None and due <= ts:
+            alerts.append((name, due - delay, due))
+            due = None
+        if t > previous and due is None:
+            due = ts + delay
+        elif t < previous or previous == 0.0:
+            due = None
+        sensors[name] = t, due
+    return sorted(alerts + [(name, due - delay, due) for name, (_, due) in sensors.items() if due is not None and due <= clock - lateness])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_event_time_rises_equal_a_replay(spark, data_dir, tmp_path, scale):
+    rows = spark.read.parquet(f"{data_dir}/{scale}/readings.parquet").select("seq", "id", "ts_sec", "temperature").where("not isnan(temperature) or temperature is null")
+    expected = replayed_rises(list(map(tuple, rows.collect())))
+    assert len(expected) > 100
+    for cuts in ([], [0.01, 0.3, 0.31, 0.9]):
+        rises, got = keyed.EventTimeRises(spark, f"{tmp_path}/{len(cuts)}"), []
+        bounds = [-1, *(rows.approxQuantile("seq", cuts, 0.001) if cuts else []), 2**63 - 1]
+        for n, (above, upto) in enumerate(zip(bounds, bounds[1:])):
+            got += map(tuple, rises.apply(rows.where((rows.seq > above) & (rows.seq <= upto)), n).collect())
+        assert sorted(got) == expected
