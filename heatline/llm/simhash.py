@@ -55,16 +55,16 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4) -> DataFrame:
-    """``(doc_id, fingerprint)`` of every row, the fingerprint as a signed 64-bit integer."""
+    """``(doc_id, body, fingerprint)`` of every row: a hash of its text, and the fingerprint as a signed 64-bit integer."""
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64)
-            yield pa.record_batch([batch.column(0), pa.array(found.view(np.int64))], names=["doc_id", "fingerprint"])
+            found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(2)], np.uint64)
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(found.view(np.int64))], names=["doc_id", "body", "fingerprint"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("body"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(run, "doc_id long, body long, fingerprint long")
 
 
 def _roots(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -130,6 +130,16 @@ def _links(distinct: DataFrame, radius: int) -> DataFrame:
     return dealt.groupBy("x", "y").applyInArrow(compare, "a long, b long")
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, radius: int) -> DataFrame:
+    """The groups of ``near_duplicate_groups``, with the hash of each text as ``body``."""
+    prints = materialize(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("rep"))
+    named = materialize(distinct.where("rep is not null"), "distinct-fingerprints")
+    components = connected_components(_links(named, radius))
+    labels = named.join(components, F.col("rep") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "rep").alias("component_id"))
+    return prints.join(labels, "fingerprint", "left").select("doc_id", "body", "fingerprint", "component_id")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, radius: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` of every row of ``docs``.
 
@@ -139,23 +149,24 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repeat an id each give a row. A row without an id can be in a component, but
     never names it, unless the component has no id at all: then it is null.
     """
-    prints = materialize(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("rep"))
-    named = materialize(distinct.where("rep is not null"), "distinct-fingerprints")
-    components = connected_components(_links(named, radius))
-    labels = named.join(components, F.col("rep") == F.col("node"), "left").select("fingerprint", F.coalesce("component", "rep").alias("component_id"))
-    return prints.join(labels, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, id_col, text_col, shingle, radius).drop("body")
 
 
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 4, radius: int = 4) -> DataFrame:
     """The rows of ``docs`` whose id names their group of near duplicates.
 
-    Rows that repeat an id stay or go together; rows without an id stay.
+    So a row without an id goes if a row with one is like it. Among rows without an
+    id alone, one text of each fingerprint stays. Rows that are alike in id and text
+    stay or go together.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle, radius)
-    gone = free_name(docs, "gone")
-    copies = groups.where("component_id != doc_id").select(F.col("doc_id").alias(gone)).distinct()
-    return docs.join(copies, F.col(id_col) == F.col(gone), "left_anti")
+    groups = _grouped(docs, id_col, text_col, shingle, radius)
+    gone, body = free_name(docs, "gone"), free_name(docs, "body")
+    nameless = groups.where("component_id is null")
+    first = nameless.groupBy("fingerprint").agg(F.min("body").alias("first"))
+    others = nameless.join(first, "fingerprint").where("body != first")
+    copies = groups.where("component_id is not null and not doc_id <=> component_id").select("doc_id", "body").unionByName(others.select("doc_id", "body"))
+    copies = copies.select(F.col("doc_id").alias(gone), F.col("body").alias(body)).distinct()
+    return docs.join(copies, F.col(id_col).eqNullSafe(F.col(gone)) & (F.xxhash64(text_col) == F.col(body)), "left_anti")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
