@@ -129,25 +129,26 @@ def _gradients(net: ByteNet, rows: np.ndarray, target: np.ndarray, weight: np.nd
     return [filters * net.used, np.maximum(pooled, 0).T @ slope, slope.sum(axis=0)]
 
 
-def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ByteNet | None:
-    """Train on at most ``SAMPLE`` documents of each language in ``labelled``; None if no row has text and a language.
+def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+        sample: int = SAMPLE, sample_chars: int = SAMPLE_CHARS) -> ByteNet | None:
+    """Train on at most ``sample`` documents of each language in ``labelled``; None if no row has text and a language.
 
     The sample is the documents whose ids have the smallest hashes, and of a
-    long one ``SAMPLE_CHARS`` characters from a place that also follows from
+    long one ``sample_chars`` characters from a place that also follows from
     the hash. What reaches the driver is therefore bounded. Each language is
     first thinned out to a few times its sample, so that picking the smallest
     hashes stays a small job for any number of documents.
     """
     text, lot = F.col(text_col), F.xxhash64(F.col(id_col))
-    start = F.pmod(lot, F.greatest(F.lit(1), F.length(text) - SAMPLE_CHARS)).cast("int") + 1
+    start = F.pmod(lot, F.greatest(F.lit(1), F.length(text) - sample_chars)).cast("int") + 1
     labelled = labelled.where(text.isNotNull() & F.col(lang_col).isNotNull())
-    counts = labelled.groupBy(F.col(lang_col).alias("lang")).agg((F.lit(2.0**63) * 4 * SAMPLE / F.count(F.lit(1))).alias("reach"))
-    rows = labelled.select(F.col(lang_col).alias("lang"), lot.alias("lot"), F.substring(text, start, F.lit(SAMPLE_CHARS)).alias("text"))
+    counts = labelled.groupBy(F.col(lang_col).alias("lang")).agg((F.lit(2.0**63) * 4 * sample / F.count(F.lit(1))).alias("reach"))
+    rows = labelled.select(F.col(lang_col).alias("lang"), lot.alias("lot"), F.substring(text, start, F.lit(sample_chars)).alias("text"))
     rows = rows.join(F.broadcast(counts) if counts.count() <= LANGUAGES else counts, "lang").where(F.col("lot") + 2.0**63 <= 2 * F.col("reach"))
     first = F.row_number().over(Window.partitionBy("lang").orderBy("lot", "text"))
-    sample = rows.withColumn("n", first).where(F.col("n") <= SAMPLE).orderBy("lang", "n").collect()
-    sample = [(r["text"], r["lang"]) for r in sample if has_letter(r["text"])]
-    return train(*map(list, zip(*sample))) if sample else None
+    chosen = rows.withColumn("n", first).where(F.col("n") <= sample).orderBy("lang", "n").collect()
+    chosen = [(r["text"], r["lang"]) for r in chosen if has_letter(r["text"])]
+    return train(*map(list, zip(*chosen))) if chosen else None
 
 
 def identify(docs: DataFrame, net: ByteNet | None, text_col: str = "text") -> DataFrame:

@@ -33,7 +33,11 @@ EXACT = 2**53
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Integer ``a @ b.T``; through floating point, which is faster, where that is exact."""
     top = float(np.abs(a.astype(float)).max(initial=0)) * float(np.abs(b.astype(float)).max(initial=0)) * a.shape[1]
-    return (a.astype(float) @ b.T.astype(float)).astype(np.int64) if top < EXACT else a @ b.T
+    if top < EXACT:
+        return (a.astype(float) @ b.T.astype(float)).astype(np.int64)
+    if top >= 2**63:
+        raise OverflowError("inner products of these vectors can pass 64 bits; scale the components down")
+    return a @ b.T
 
 
 def best_documents(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -82,7 +86,8 @@ def top_documents(queries: DataFrame, documents: DataFrame, k: int = 5) -> DataF
     go to the smaller id, and a document with the query's own id is no
     candidate. Vectors of unequal length are compared as if filled up with
     zeros. A query id that stands in several rows is answered for its smallest
-    vector; a document id in several rows is a candidate for each.
+    vector; a document id in several rows is a candidate for each. Components so
+    large that a score could pass 64 bits raise an error.
     """
     ship_package(documents.sparkSession)
     asked = queries.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
