@@ -102,6 +102,13 @@ def _constant_array(words: Collection[str]) -> str:
     return f"split('{' '.join(words)}', ' ')" if words else "cast(array() as array<string>)"
 
 
+def _any_of(words: list[str]) -> str:
+    """A pattern for any of these words, with common beginnings written once, so that few are tried at each place."""
+    rest = {word[0]: [w[1:] for w in words if w[:1] == word[0]] for word in words if word}
+    longer = "|".join(f"{letter}{_any_of(ends)}" for letter, ends in sorted(rest.items()))
+    return f"(?:{longer}){'?' * ('' in words)}" if longer else ""
+
+
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
@@ -109,15 +116,15 @@ def _words(text: Column) -> Column:
 def _statements(files: DataFrame, vectors: Vectors, least_cosine: float) -> DataFrame:
     """``(path, text, named, by)`` of the statements that may name a licence; ``named`` is the one given by a fixed phrase.
     ``by`` says which phrase it was."""
-    signal = rf"(?i)(?<![a-z0-9])(?:{'|'.join(vectors.signals(least_cosine))})(?![a-z0-9])"
+    signal = rf"(?<![a-z0-9]){_any_of(vectors.signals(least_cosine))}(?![a-z0-9])"
     text = F.col("text")
-    files = files.where(text.rlike(signal) | text.rlike("(?i)all rights reserved"))
+    files = files.where(F.lower(text).rlike(signal) | text.rlike("(?i)all rights reserved"))
     is_license = F.substring_index("path", "/", -1).rlike(LICENSE_FILE)
     parts = F.concat(F.split(text, "\n"), F.split(text, GAP), F.when(is_license, F.array(text)).otherwise(F.array()))
     units = files.select("path", F.explode(F.array_distinct(parts)).alias("text"))
     tag = F.regexp_extract(text, SPDX_TAG, 1)
     named = F.when(tag != "", tag).when(text.rlike(RESERVED_RIGHTS), RESERVED)
-    return units.where(text.rlike(signal) | text.rlike(RESERVED_RIGHTS)).select("path", "text", named.alias("named"), F.when(tag != "", "tag").otherwise("phrase").alias("by"))
+    return units.where(F.lower(text).rlike(signal) | text.rlike(RESERVED_RIGHTS)).select("path", "text", named.alias("named"), F.when(tag != "", "tag").otherwise("phrase").alias("by"))
 
 
 def _lookup(values: Column, word: Column, other: float) -> Column:
@@ -129,10 +136,10 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _squared_norm(words: Column, vectors: Vectors) -> Column:
-    """Of the TF-IDF vector of distinct words."""
+def _squared_norm(known: Column, vectors: Vectors) -> Column:
+    """Of the TF-IDF vector of distinct words that templates have too."""
     squares = F.expr(_constant_map({word: idf ** 2 for word, idf in vectors.idf.items()}))
-    return F.aggregate(words, F.lit(0.0), lambda total, word: total + _lookup(squares, word, vectors.other ** 2))
+    return F.aggregate(known, F.lit(0.0), lambda total, word: total + _lookup(squares, word, 0.0))
 
 
 def _own_licenses(files: DataFrame, templates: dict[str, list[str]], least_cosine: float) -> DataFrame:
@@ -149,10 +156,13 @@ def _own_licenses(files: DataFrame, templates: dict[str, list[str]], least_cosin
             return F.array_max(F.transform(near, lambda t: F.struct(F.aggregate(
                 known, F.lit(0.0), lambda total, word: total + _lookup(t["weights"], word, 0.0)).alias("product"), t["license"].alias("license"))))
 
-        def cosine(near: Column) -> Column:
-            return F.when(near.isNotNull(), F.struct((near["product"] / F.sqrt(_squared_norm(words, vectors))).alias("similarity"), near["license"].alias("license"), F.lit("cosine").alias("found_by")))
+        def cosine(known: Column) -> Column:
+            other = (F.size(words) - F.size(known)) * vectors.other ** 2
+            # No cosine is larger than the length that words of templates have in the statement's unit vector.
+            return _let(_squared_norm(known, vectors), lambda norm: F.when(norm >= (least_cosine - ROUNDING) ** 2 * (norm + other), _let(nearest(known), lambda near: F.when(
+                near.isNotNull(), F.struct((near["product"] / F.sqrt(norm + other)).alias("similarity"), near["license"].alias("license"), F.lit("cosine").alias("found_by"))))))
 
-        return _let(_let(F.array_intersect(F.expr(_constant_array(vectors.idf)), words), nearest), cosine)
+        return _let(F.array_intersect(F.expr(_constant_array(vectors.idf)), words), cosine)
 
     named = F.struct(F.lit(1.0).alias("similarity"), F.col("named").alias("license"), F.col("by").alias("found_by"))
     found = F.when(F.col("named").isNotNull(), F.array(named)).otherwise(F.transform(F.array(F.array_distinct(_words(F.col("text")))), match))
