@@ -74,7 +74,7 @@ def source_ingest_job(spark: SparkSession, folder: str, run: str | None = None)
     run = run or new_run_dir(spark, "source_ingest")
     stream_ingest.write_raw_sources(_lines(spark, folder), _feed(spark, folder),
                                     f"{run}/raw", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/raw").select("label", "partition_id", "origin", "value")
+    return spark.read.schema("label string, partition_id int, origin long, value string").parquet(f"{run}/raw")
 
 
 HISTORY = T.StructType([

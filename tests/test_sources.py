@@ -34,3 +34,9 @@ def test_source_ingest_counts_and_decoding(spark, data_dir):
         assert got[(r["partition_id"], r["record_offset"])] == want
     files = {r.origin: r.value for r in rows if r.label == "file source"}
     assert all(files[r["line_id"]] == r["value"] for r in lines)
+
+
+def test_raw_sources_of_empty_tables(spark, data_dir, tmp_path):
+    for name in ("sensor_lines", "sensor_feed"):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert jobs.source_ingest_job(spark, str(tmp_path)).collect() == []
