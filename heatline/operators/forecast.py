@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Below this weighted spread of the times, doubles no longer hold a trend.
+FADED = 1e-200
+
+
 def linear_forecast(df: DataFrame, horizons: Sequence[int] = (300, 600, 900), fade: int = 1800,
                     threshold: float = 32.0, key: str = "id", seq: str = "seq",
                     seconds: str = "ts_sec", value: str = "temperature") -> DataFrame:
@@ -23,8 +27,8 @@ def linear_forecast(df: DataFrame, horizons: Sequence[int] = (300, 600, 900), fa
     forecast_temperature, slope_per_hour, readings, crosses_threshold)``.
 
     Uses distinct, finite readings; of several in the latest second the last to
-    arrive counts as latest. Sensors whose readings all have one time get no
-    forecast.
+    arrive counts as latest. Where there is no trend, because all readings have
+    one time or the earlier ones have faded away, the latest value is the forecast.
     """
     x = (df.where(F.col(value).isNotNull() & ~F.isnan(value)
                   & (F.abs(F.col(value)) != F.lit(float("inf"))))
@@ -36,9 +40,10 @@ def linear_forecast(df: DataFrame, horizons: Sequence[int] = (300, 600, 900), fa
     sums = {"w": w, "wt": w * dt, "wv": w * v, "wtt": w * dt * dt, "wtv": w * dt * v}
     fit = (x.join(last, key).groupBy(key, "last_ts", "last_temperature")
            .agg(*[F.sum(c).alias(n) for n, c in sums.items()], F.count(F.lit(1)).alias("readings"))
-           .withColumn("slope", F.try_divide(F.expr("w * wtv - wt * wv"), F.expr("w * wtt - wt * wt")))
-           .withColumn("intercept", (F.col("wv") - F.col("slope") * F.col("wt")) / F.col("w"))
-           .where(F.col("slope").isNotNull()))
+           .withColumn("spread", F.expr("w * wtt - wt * wt"))
+           .withColumn("slope", F.when(F.col("spread") > FADED, F.expr("w * wtv - wt * wv") / F.col("spread")).otherwise(0.0))
+           .withColumn("intercept", F.when(F.col("spread") > FADED, (F.col("wv") - F.col("slope") * F.col("wt")) / F.col("w"))
+                       .otherwise(F.col("last_temperature"))))
     h = F.explode(F.array(*[F.lit(int(s)) for s in horizons])).alias("horizon_sec")
     out = fit.select("*", h)
     pred = F.col("intercept") + F.col("slope") * F.col("horizon_sec")

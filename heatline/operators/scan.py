@@ -34,22 +34,39 @@ def default_buckets(spark) -> int:
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+#: Shares of the rows at which the order column is cut into segments. The thin ones
+#: at both ends keep far-off values from stretching the buckets of all others.
+SEGMENT_SHARES = (0.001, 0.01, *(n / 16 for n in range(1, 16)), 0.99, 0.999)
+
+
 def with_order_bucket(df: DataFrame, order_col: str, buckets: int | None = None,
                       name: str = BUCKET) -> DataFrame:
-    """Add ``name``: the linear range bucket (0 .. buckets-1) of ``order_col``.
-
-    The bounds come from one small aggregate (two numbers to the driver). The
-    bucket is monotone in the order column, so every bucket is a contiguous
-    range and equal values share a bucket.
+    """Add ``name``: the range bucket (0, 1, ...) of ``order_col``, about ``buckets`` in all.
+
+    The column is cut at approximate quantiles into segments, and each segment
+    into buckets of equal width, as many as its share of the rows. So the
+    bounds come from one small aggregate, and uneven or outlying values can't
+    put more than about a sixteenth of the rows into one bucket of many. The
+    bucket is monotone in the order column: every bucket is a contiguous range
+    and equal values share a bucket. Rows without a value are in bucket 0.
     """
     buckets = buckets or default_buckets(df.sparkSession)
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is None or buckets <= 1 or hi == lo:
+    if buckets <= 1:
+        return df.withColumn(name, F.lit(0))
+    value = F.col(order_col).cast("double")
+    low, high, cuts = df.agg(F.min(value), F.max(value), F.percentile_approx(value, list(SEGMENT_SHARES))).first()
+    if low is None or low == high:
         return df.withColumn(name, F.lit(0))
-    width = (float(hi) - float(lo)) / buckets
-    width = width if width > 0 else 1.0
-    raw = F.floor((F.col(order_col).cast("double") - F.lit(float(lo))) / F.lit(width))
-    return df.withColumn(name, F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)).cast("int"))
+    # Where several shares end at one value, the last one counts.
+    shares = {low: 0.0} | {cut: share for cut, share in zip(cuts, SEGMENT_SHARES) if low < cut < high} | {high: 1.0}
+    marks, first, bucket = list(shares.items()), 0, None
+    for (start, below), (end, upto) in zip(marks, marks[1:]):
+        count = max(1, round(buckets * (upto - below)))
+        inside = F.least(F.floor((value - start) / ((end - start) / count)), F.lit(count - 1)) if count > 1 else F.lit(0)
+        here = (inside + first).cast("int")
+        bucket = F.when(value < end, here) if bucket is None else bucket.when(value < end, here)
+        first += count
+    return df.withColumn(name, F.when(value.isNull(), 0).otherwise(bucket.otherwise(first - 1)))
 
 
 @dataclass

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatline.operators.scan import Scan, keyed_scan
+
 
 def _seconds(duration: str | int) -> int:
     """``"15 seconds"``, ``"-8 hours"``, ``"1 day"`` or a number of seconds."""
@@ -74,6 +76,30 @@ def freezing_windows(df: DataFrame, size: str | int = "1 hour", threshold: float
             .select(key, F.col("w.start").alias("window_start"), "min_temperature", "readings"))
 
 
+def hourly_mean(df: DataFrame, key: str = "id", seconds: str = "ts_sec", value: str = "temperature",
+                seq: str = "seq") -> DataFrame:
+    """``(key, hour_start, held_seconds, mean_<value>)``: each hour's mean, weighted by how long every value held.
+
+    A value holds until the key's next reading in event time, also into later
+    hours. Only finite values count, and of several in one second the last to
+    arrive. Hours without a reading of the key have no row. ``held_seconds`` is
+    below 3600 only where the key's first reading lies within the hour.
+    """
+    finite = df.where(F.abs(value) < float("inf"))
+    latest = finite.groupBy(key, seconds).agg(F.max_by(value, seq).alias("_value")).withColumn("_time", F.col(seconds))
+    x = keyed_scan(latest, [key], [seconds], Scan(prevs=[("_value", "_held"), ("_time", "_since")]))
+    start = F.floor(F.col(seconds) / 3600) * 3600
+    # Before each reading, the previous value held; after the hour's last reading, that one does.
+    before = F.when(F.col("_since").isNotNull(), F.col(seconds) - F.greatest("_since", start))
+    sums = x.groupBy(key, start.alias("_start")).agg(
+        F.coalesce(F.sum(before), F.lit(0)).alias("_seconds"), F.coalesce(F.sum(before * F.col("_held")), F.lit(0.0)).alias("_sum"),
+        F.max(seconds).alias("_last"), F.max_by("_value", seconds).alias("_last_value"))
+    rest = F.col("_start") + 3600 - F.col("_last")
+    held = F.col("_seconds") + rest
+    return sums.select(key, F.timestamp_seconds("_start").alias("hour_start"), held.alias("held_seconds"),
+                       ((F.col("_sum") + rest * F.col("_last_value")) / held).alias(f"mean_{value}"))
+
+
 def hour_start(seconds: Column) -> Column:
     """The epoch-aligned hour holding ``seconds``, as a timestamp."""
     return F.timestamp_seconds(F.floor(seconds / 3600) * 3600)

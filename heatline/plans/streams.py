@@ -7,7 +7,6 @@ resumes after the input that was already used; without it, a new folder is made.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heatline.operators import routing
@@ -116,13 +115,12 @@ def stream_high_low_routing(spark: SparkSession, folder: str, run: str | None =
 
 
 def stream_dedup_readings(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
-    """Repeated deliveries dropped on the readings stream (seen seq values are
-    kept in the state store)."""
+    """Repeated deliveries dropped on the readings stream; the seq values seen are carried as ranges."""
     run = run or new_run_dir(spark, "stream_dedup")
-    dedup = _readings(spark, folder).dropDuplicates(["seq"])
-    drain(dedup.writeStream.format("parquet").option("path", f"{run}/readings"), f"{run}/checkpoint")
-    return spark.read.schema(READINGS_SCHEMA).parquet(f"{run}/readings").select(
-        "seq", "id", "ts_sec", F.col("temperature"))
+    seen = keyed.SeenNumbers(spark, f"{run}/state")
+    fresh = _readings(spark, folder).writeStream.foreachBatch(lambda batch, n: write_batch(seen.apply(batch, n), f"{run}/readings", n))
+    drain(fresh, f"{run}/checkpoint")
+    return read_batches(spark, f"{run}/readings", READINGS_SCHEMA)
 
 
 def _stream_window_sql(size: int, slide: int, src: str = "readings", order: str = "seq") -> str:

@@ -27,6 +27,24 @@ def offset_window_min(spark: SparkSession, folder: str) -> DataFrame:
     return windows.offset_window_min(_readings(spark, folder), "1 day", "-8 hours")
 
 
+def hourly_mean_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sensor's mean per hour, weighted by how long each temperature held."""
+    return windows.hourly_mean(_readings(spark, folder))
+
+
+HOURLY_MEAN_TEMPERATURE_SQL = """
+WITH r AS (SELECT id, ts_sec, temperature FROM readings WHERE isfinite(temperature)
+           QUALIFY row_number() OVER (PARTITION BY id, ts_sec ORDER BY seq DESC) = 1),
+spans AS (SELECT *, lead(ts_sec) OVER (PARTITION BY id ORDER BY ts_sec) AS until FROM r),
+hours AS (SELECT DISTINCT id, ts_sec // 3600 * 3600 AS h FROM r),
+parts AS (SELECT id, h, temperature, least(coalesce(until, h + 3600), h + 3600) - greatest(ts_sec, h) AS held
+          FROM hours JOIN spans USING (id) WHERE ts_sec < h + 3600 AND (until IS NULL OR until > h))
+SELECT id, to_timestamp(h) AS hour_start, sum(held)::BIGINT AS held_seconds,
+       sum(held * temperature) / sum(held) AS mean_temperature
+FROM parts GROUP BY id, h
+"""
+
+
 def hourly_freezing_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor hours whose minimum fell below 32 degrees."""
     return windows.freezing_windows(_readings(spark, folder), "1 hour", 32.0)

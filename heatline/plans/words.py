@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from heatline.operators import aggregates, sketches
 from heatline.operators.keywords import keywords
+from heatline.operators.scan import BUCKET, with_order_bucket
 from heatline.sources.tables import read_table
 
 
@@ -22,7 +23,9 @@ def tokenize(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Each token occurrence with the count of its word so far, in line order."""
-    t = _tokens(spark, folder).withColumnRenamed("token", "word")
+    # The buckets of the scan are cut over lines, which are fewer than tokens.
+    lines = with_order_bucket(read_table(spark, folder, "text_lines").select("line_id", "value"), "line_id")
+    t = aggregates.tokenize(lines, "value", keep=["line_id", BUCKET], token="word")
     return (aggregates.running_word_count(t, "word", ["line_id", "pos"])
             .select("line_id", "pos", "word", "count"))
 

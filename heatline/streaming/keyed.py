@@ -141,6 +141,40 @@ class RollingReduce:
         return scanned.select("id", step.alias("step"), self.order, (F.col("first_ts") + step - 1).alias("ts_sec"), temperature.alias("temperature"))
 
 
+class SeenNumbers:
+    """Drops rows whose number was seen before, over micro-batches in any order.
+
+    The numbers seen are carried under ``root`` as ranges without gaps, so what is
+    kept grows with the gaps between them, not with the rows. Rows without a
+    number stay.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, order: str = "seq"):
+        self.order = order
+        self.ranges = VersionedTable(spark, root, T.StructType([T.StructField("first", T.LongType()), T.StructField("last", T.LongType())]))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of ``batch`` with new numbers, each once."""
+        number = F.col(self.order)
+        numbered = batch.where(number.isNotNull())
+        rows = numbered.dropDuplicates([self.order])
+        seen = self.ranges.before(batch_id)
+        both = numbered.select(number.alias("first"), number.alias("last")).distinct()
+        if seen is not None:
+            both = both.unionByName(seen)
+            # A row is new if no range that starts at or before it reaches it.
+            starts = seen.select(F.col("first").alias(self.order), F.col("last").alias("_reach"), F.lit(0).alias("_row"))
+            marked = starts.unionByName(rows.withColumns({"_reach": F.lit(None).cast("long"), "_row": F.lit(1)}), allowMissingColumns=True)
+            reached = keyed_scan(marked, [], [self.order, "_row"], Scan(maxes=[("_reach", "_upto", True)]))
+            rows = reached.where((F.col("_row") == 1) & (F.col("_upto").isNull() | (F.col("_upto") < number))).select(batch.columns)
+        # Ranges that touch or overlap become one, named by the start of its first.
+        apart = keyed_scan(both, [], ["first", "last"], Scan(maxes=[("last", "upto", False)]), keep_bucket=True)
+        start = F.when(F.col("upto").isNull() | (F.col("first") > F.col("upto") + 1), F.col("first"))
+        joined = keyed_scan(apart.withColumn("start", start), [], ["first", "last"], Scan(maxes=[("start", "whole", True)]))
+        self.ranges.write(joined.groupBy(F.col("whole").alias("first")).agg(F.max("last").alias("last")), batch_id)
+        return rows.unionByName(batch.where(number.isNull()))
+
+
 class SilentSensors:
     """Alerts for sensors without a newer reading for ``silence`` seconds of event time.
 

@@ -1,11 +1,12 @@
 """The bucketed ordered scan against a plain per-key loop."""
 
 import random
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from heatline.operators.scan import Scan, keyed_scan
+from heatline.operators.scan import Scan, keyed_scan, with_order_bucket
 
 
 def brute(rows):
@@ -44,3 +45,14 @@ def test_dedup_drops_copies(spark):
     df = spark.createDataFrame(rows, "k string, o long, v long")
     out = keyed_scan(df, ["k"], ["o"], Scan(count="n", dedup=True), buckets=2).collect()
     assert sorted((r.k, r.o, r.n) for r in out) == [("a", 1, 1), ("a", 2, 2), ("b", 2, 1)]
+
+
+def test_outlying_and_uneven_values_fill_no_bucket(spark):
+    """One value far off on each side, and half of the rows within a thousandth of the range."""
+    values = [-10**12, 10**12, None, *range(0, 1_000_000, 200), *range(500_000, 501_000), *range(500_000, 501_000), *range(500_000, 503_000)]
+    df = with_order_bucket(spark.createDataFrame([(v,) for v in values], "o long"), "o", 64)
+    rows = sorted(((r.o, r._bucket) for r in df.where("o is not null").collect()))
+    assert [b for _, b in rows] == sorted(b for _, b in rows)
+    sizes = Counter(b for _, b in rows)
+    assert max(sizes.values()) < len(rows) / 16 and len(sizes) > 32
+    assert df.where("o is null").first()._bucket == 0
