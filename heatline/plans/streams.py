@@ -6,15 +6,19 @@ resumes after the input that was already used; without it, a new folder is made.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from heatline.operators import routing
 from heatline.operators.alerts import RISE_SCHEMA
+from heatline.operators.udf import KeyedFunction
 from heatline.session import new_run_dir
 from heatline.sources.tables import READINGS_SCHEMA, stream_table
 from heatline.streaming import keyed, windows as stream_windows
 from heatline.streaming.ordered import drain_in_order
+from heatline.streaming.process import KeyedFunctionSteps
 from heatline.streaming.runner import drain, read_batches, write_batch
 
 
@@ -39,6 +43,78 @@ def stream_sliding_min(spark: SparkSession, folder: str, run: str | None = None)
     return _window_min(spark, folder, run, "stream_sliding_min", "15 seconds", "5 seconds")
 
 
+def window_corrections_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Sliding minima published before late readings came, with the values that these make right.
+
+    ``heatline.streaming.windows.corrected_windows`` gives the minima of the
+    ``run`` folder with these corrections made.
+    """
+    run = run or new_run_dir(spark, "window_corrections")
+    step = stream_windows.window_min_step(spark, run, "15 seconds", "5 seconds", keep_late=True)
+    drain_in_order(spark, folder, "readings", "seq", step, run)
+    stream_windows.flush_open_windows(spark, run)
+    return stream_windows.window_corrections(spark, run)
+
+
+WINDOW_CORRECTIONS_JOB_SQL = """
+WITH m AS (
+  SELECT id, ts_sec, temperature,
+         max(ts_sec) OVER (ORDER BY seq RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1 AS wm
+  FROM readings),
+w AS (SELECT id, temperature, (ts_sec // 5) * 5 - k * 5 AS start, coalesce(wm >= (ts_sec // 5) * 5 - k * 5 + 15, false) AS late
+      FROM m, range(3) t(k)),
+g AS (SELECT id, start, min(temperature) FILTER (WHERE NOT late) AS published, min(temperature) AS corrected FROM w GROUP BY id, start)
+SELECT id, to_timestamp(start) AS window_start, to_timestamp(start + 15) AS window_end, published, corrected
+FROM g WHERE published IS DISTINCT FROM corrected
+"""
+
+
+class JumpDigest(KeyedFunction):
+    """One row per sensor and hour of jump alerts: ``first_seq, id, opened_at, alerts, max_jump``."""
+
+    def __init__(self, span: int = 3600):
+        self.span = span
+
+    def process(self, state, row, ctx):
+        if not state:
+            state.update(first_seq=row["seq"], id=row["id"], opened_at=ctx.clock, alerts=0, max_jump=0.0)
+            ctx.register(ctx.clock + self.span)
+        state["alerts"] += 1
+        state["max_jump"] = max(state["max_jump"], row["jump"])
+        return ()
+
+    def on_timer(self, state, due, ctx):
+        digest = tuple(state.values())
+        state.clear()
+        return [digest]
+
+
+DIGEST = T.StructType([
+    T.StructField("first_seq", T.LongType()), T.StructField("id", T.StringType()), T.StructField("opened_at", T.LongType()),
+    T.StructField("alerts", T.LongType()), T.StructField("max_jump", T.DoubleType()),
+])
+
+
+def alert_digest_job(spark: SparkSession, folder: str, run: str | None = None, make: Callable[[], KeyedFunction] = JumpDigest,
+                     schema: T.StructType = DIGEST) -> DataFrame:
+    """Jump alerts handed to a function with state and timers; by default it sends one digest an hour and sensor.
+
+    ``make`` gives any other ``KeyedFunction`` over rows ``seq, id, clock, jump``,
+    whose output has ``schema``. Timers follow the largest event time of all
+    sensors, so they also fire for sensors that are silent.
+    """
+    run = run or new_run_dir(spark, "alert_digest")
+    jumps = keyed.ClockedJumps(spark, f"{run}/jumps")
+    function = KeyedFunctionSteps(spark, f"{run}/function", make, "id", "seq", "clock", schema)
+
+    def use(batch: DataFrame, batch_id: int) -> None:
+        rows, now = jumps.apply(batch, batch_id)
+        write_batch(function.apply(rows, batch_id, now), f"{run}/digests", batch_id)
+
+    drain_in_order(spark, folder, "readings", "seq", use, run)
+    return read_batches(spark, f"{run}/digests", schema)
+
+
 JUMP = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
     T.StructField("previous", T.DoubleType()), T.StructField("current", T.DoubleType()),

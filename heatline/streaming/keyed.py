@@ -97,6 +97,36 @@ class JumpAlerts:
         return found.where(fresh).select(self.order, "id", "previous", "current")
 
 
+class ClockedJumps:
+    """Jump alerts with the time at which they arose, for micro-batches that ascend in ``order``.
+
+    That time is the largest event time of all sensors so far. It and each sensor's
+    last reading are carried under ``root``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, threshold: float = 10.0, order: str = "seq"):
+        self.root, self.threshold, self.order, self.spark = root, threshold, order, spark
+        self.timed = T.StructType([T.StructField("id", T.StringType()), T.StructField(order, T.LongType()),
+                                   T.StructField("temperature", T.DoubleType()), T.StructField("clock", T.LongType())])
+        self.last = VersionedTable(spark, f"{root}/last", self.timed)
+        self.clock = VersionedTable(spark, f"{root}/clock", T.StructType([T.StructField("ts_sec", T.LongType())]))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
+        """The alerts ``<order>, id, clock, jump`` of ``batch``, and the time after its last row."""
+        clock, last = self.clock.before(batch_id), self.last.before(batch_id)
+        start = F.lit(None if clock is None else clock.first().ts_sec).cast("long")
+        rows = watermark_before(batch.select("id", self.order, "ts_sec", "temperature"), delay=0, order=self.order)
+        timed = rows.where("temperature is not null").select("id", self.order, "temperature", F.greatest("_max_upto", start).alias("clock"))
+        # Carried readings have no time, as they raise no alert again.
+        known = timed if last is None else timed.unionByName(last.withColumn("clock", F.lit(None).cast("long")))
+        self.clock.write(batch.agg(F.greatest(F.max("ts_sec"), start).alias("ts_sec")), batch_id)
+        self.last.write(known.groupBy("id").agg(F.max(F.struct(self.order, "temperature", "clock")).alias("r")).select("id", "r.*"), batch_id)
+        jump = F.abs(F.col("temperature") - F.col("previous"))
+        scanned = keyed_scan(known, ["id"], [self.order], Scan(prevs=[("temperature", "previous")])).withColumn("jump", jump)
+        alerts = scanned.where(F.col("clock").isNotNull() & (F.col("jump") > self.threshold) & ~F.isnan("jump"))
+        return alerts.select(self.order, "id", "clock", "jump"), self.clock.before(batch_id + 1).first().ts_sec
+
+
 class RollingReduce:
     """The rolling reduce over micro-batches, whatever their order: step n carries
     the first time plus n - 1 and the n-th value plus ``add``. Every row counts,

@@ -50,11 +50,13 @@ def _min_windows(df: DataFrame) -> DataFrame:
 
 def window_min_step(spark: SparkSession, out_dir: str, size: str | int, slide: str | int | None = None, delay: int = 1,
                     key: str = "id", order: str = "seq", seconds: str = "ts_sec",
-                    value: str = "temperature") -> Callable[[DataFrame, int], None]:
+                    value: str = "temperature", keep_late: bool = False) -> Callable[[DataFrame, int], None]:
     """A function that adds a micro-batch, given with its id, to the windowed minimum under ``out_dir``.
 
     Micro-batches must come in the order of ``order``. Closed windows go to
-    ``<out_dir>/windows``. Call ``flush_open_windows`` once input has ended."""
+    ``<out_dir>/windows``. Call ``flush_open_windows`` once input has ended. With
+    ``keep_late``, the minima of rows that came after their window had closed go to
+    ``<out_dir>/late``, for ``window_corrections``."""
     state = VersionedTable(spark, f"{out_dir}/_state", WINDOW_SCHEMA)
     meta = VersionedTable(spark, f"{out_dir}/_meta", META_SCHEMA)
 
@@ -66,11 +68,13 @@ def window_min_step(spark: SparkSession, out_dir: str, size: str | int, slide: s
         x = watermark_before(rows, delay=0, seconds=seconds, order=order, out="_wm")
         wm = F.greatest(F.col("_wm"), F.lit(prev_max).cast("bigint")) - F.lit(delay)
         w = window_column(F.timestamp_seconds(F.col(seconds)), size, slide)
-        pairs = (x.select(key, value, wm.alias("_wm"), w.alias("w"))
-                 .where(F.col("_wm").isNull() | (F.col("_wm") < F.unix_seconds(F.col("w.end")))))
-        fresh = pairs.select(F.col(key).alias("id"), F.col("w.start").alias("window_start"),
-                             F.col("w.end").alias("window_end"),
-                             F.col(value).alias("min_temperature"))
+        on_time = F.col("_wm").isNull() | (F.col("_wm") < F.unix_seconds("window_end"))
+        pairs = x.select(key, value, wm.alias("_wm"), w.alias("w")).select(
+            F.col(key).alias("id"), F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+            F.col(value).alias("min_temperature"), "_wm")
+        fresh = pairs.where(on_time).drop("_wm")
+        if keep_late:
+            write_batch(_min_windows(pairs.where(~on_time)), f"{out_dir}/late", batch_id)
         merged = _min_windows(fresh if prev_state is None
                               else fresh.unionByName(prev_state)).persist()
         batch_max = rows.agg(F.max(seconds)).first()[0]
@@ -116,3 +120,24 @@ def emitted_windows(spark: SparkSession, out_dir: str) -> DataFrame:
         return closed
     return closed.unionByName(tail)
 
+
+
+WINDOW_KEY = ["id", "window_start", "window_end"]
+
+
+def window_corrections(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Closed windows whose minimum late rows change: ``id, window_start, window_end, published, corrected``.
+
+    ``published`` is null where only late rows reached the window.
+    """
+    late = _min_windows(read_batches(spark, f"{out_dir}/late", WINDOW_SCHEMA)).withColumnRenamed("min_temperature", "late")
+    published = read_batches(spark, f"{out_dir}/windows", WINDOW_SCHEMA).withColumnRenamed("min_temperature", "published")
+    both = late.join(published, WINDOW_KEY, "left").withColumn("corrected", F.least("late", "published"))
+    return both.where(~F.col("corrected").eqNullSafe(F.col("published"))).select(*WINDOW_KEY, "published", "corrected")
+
+
+def corrected_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every window emitted, with the minimum over all its rows, late ones included."""
+    changes = window_corrections(spark, out_dir).drop("published")
+    minimum = F.when(F.col("corrected").isNotNull(), F.col("corrected")).otherwise(F.col("min_temperature"))
+    return emitted_windows(spark, out_dir).join(changes, WINDOW_KEY, "full").select(*WINDOW_KEY, minimum.alias("min_temperature"))
