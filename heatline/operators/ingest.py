@@ -74,3 +74,15 @@ def quality_counts(parsed: DataFrame, group: list[str], out: str = "_parsed") ->
     return (parsed.groupBy(*group)
             .agg(F.count(F.lit(1)).alias("lines"), F.sum(good).alias("good"))
             .withColumn("bad", F.col("lines") - F.col("good")))
+
+
+def line_and_record_values(lines: DataFrame, records: DataFrame) -> DataFrame:
+    """Landing lines and queue records of all topics as ``topic, partition_id, position, text, raw``.
+
+    Lines have no topic or partition, and their id as position. ``text`` is null
+    if a record has no value or one that isn't UTF-8.
+    """
+    from_files = lines.select(F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition_id"),
+                              F.col("line_id").alias("position"), F.col("value").alias("text"), F.col("value").cast("binary").alias("raw"))
+    return from_files.unionByName(decode_feed(records, None).select(
+        "topic", "partition_id", F.col("record_offset").alias("position"), "text", F.col("value").alias("raw")))

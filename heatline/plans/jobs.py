@@ -232,13 +232,14 @@ def redis_latest_job(spark: SparkSession, folder: str, run: str | None = None, d
 
 
 def _upsert_job(spark: SparkSession, stream: DataFrame, target: DataFrame, run: str,
-                parse: Callable[[DataFrame], DataFrame], order: list[Column], raw: list[str]) -> DataFrame:
+                parse: Callable[[DataFrame], DataFrame], order: list[Column], raw: list[str], deliver: Deliver | None) -> DataFrame:
     """Upsert each micro-batch's latest reading per sensor into ``<run>/temperatures``.
 
     The table starts as ``target`` and gets one new version per micro-batch.
     Its rows remember the order of the reading that set them, so older and
     repeated readings change nothing. Records that don't parse or that the
-    table can't hold go to quarantine with the reason.
+    table can't hold go to quarantine with the reason. ``deliver`` gets the
+    readings that took effect.
     """
     table = VersionedTable(spark, f"{run}/temperatures", TARGET)
     start = target.select("sensor", "temp", *[F.lit(None).cast("long").alias(o) for o in ORDER])
@@ -251,7 +252,11 @@ def _upsert_job(spark: SparkSession, stream: DataFrame, target: DataFrame, run:
             good = parsed.where("reason is null").select(
                 "_parsed.id", *[c.cast("long").alias(o) for c, o in zip(order, ORDER)], "_parsed.temperature")
             before = table.before(batch_id)
-            table.write(jdbc.upsert(start if before is None else before, jdbc.latest_values(good, ORDER), ORDER), batch_id)
+            latest = jdbc.latest_values(good, ORDER)
+            table.write(jdbc.upsert(start if before is None else before, latest, ORDER), batch_id)
+            if deliver:
+                stored = table.before(batch_id + 1).select(F.col("sensor").alias("id"), *ORDER)
+                deliver(latest.join(stored, ["id", *ORDER], "left_semi").select("id", "temperature"))
             write_batch(parsed.where("reason is not null").select(*raw, "reason"), f"{run}/quarantine", batch_id)
         finally:
             parsed.unpersist()
@@ -261,18 +266,18 @@ def _upsert_job(spark: SparkSession, stream: DataFrame, target: DataFrame, run:
     return (start if latest is None else latest).select("sensor", "temp")
 
 
-def jdbc_upsert_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
-    """The temperatures table after upserting each sensor's latest line."""
+def jdbc_upsert_job(spark: SparkSession, folder: str, run: str | None = None, deliver: Deliver | None = None) -> DataFrame:
+    """The temperatures table after upserting each sensor's latest line; deliver with ``jdbc.jdbc_upsert``."""
     order = [F.col("line_id"), F.lit(0), F.lit(0)]
     return _upsert_job(spark, _lines(spark, folder), read_table(spark, folder, "temperatures"), run or new_run_dir(spark, "jdbc_upsert"),
-                       ingest.with_parsed, order, ["line_id", "file", "line_no", "value"])
+                       ingest.with_parsed, order, ["line_id", "file", "line_no", "value"], deliver)
 
 
-def feed_upsert_temperatures(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
-    """The temperatures table tracking the queue's latest reading per sensor."""
+def feed_upsert_temperatures(spark: SparkSession, folder: str, run: str | None = None, deliver: Deliver | None = None) -> DataFrame:
+    """The temperatures table tracking the queue's latest reading per sensor; deliver with ``jdbc.jdbc_upsert``."""
     order = [F.unix_micros("record_time"), F.col("partition_id"), F.col("record_offset")]
     return _upsert_job(spark, _feed(spark, folder), read_table(spark, folder, "temperatures"), run or new_run_dir(spark, "feed_upsert"),
-                       ingest.parse_feed, order, stream_ingest.FEED_RAW)
+                       ingest.parse_feed, order, stream_ingest.FEED_RAW, deliver)
 
 
 TRANSFORM = T.StructType([

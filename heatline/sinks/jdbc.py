@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatline.operators.readings import latest_by
+from heatline.operators.scan import Scan, keyed_scan
 
 
 def fits_table(key: Column, value: Column, max_key_len: int = 20) -> Column:
@@ -42,6 +43,22 @@ def upsert(target: DataFrame, latest: DataFrame, order: list[str], target_key: s
         *[F.when(newer, F.col(n)).otherwise(F.col(c)).alias(c) for c, n in columns.items()])
 
 
+def row_changes(target: DataFrame, readings: DataFrame, order: str, target_key: str = "sensor",
+                target_value: str = "temp", key: str = "id", value: str = "temperature") -> DataFrame:
+    """What each reading, applied in ``order``, changes in the target: ``<order>, <target_key>, operation, before, after``.
+
+    One row per target row that is inserted or gets another value. All of a key's
+    rows hold its last reading, so only its first needs the values in the target.
+    """
+    steps = keyed_scan(readings.select(order, key, value), [key], [order], Scan(count="_step", prevs=[(value, "_previous")]))
+    rows = target.select(F.col(target_key).alias("_k"), F.col(target_value).alias("_v"))
+    both = steps.join(rows, F.col(key) == F.col("_k"), "left")
+    inserted = (F.col("_step") == 1) & F.col("_k").isNull()
+    both = both.withColumn("before", F.when(F.col("_step") == 1, F.col("_v")).otherwise(F.col("_previous")))
+    return both.where(inserted | (F.col("before") != F.col(value))).select(
+        order, F.col(key).alias(target_key), F.when(inserted, "insert").otherwise("update").alias("operation"), "before", F.col(value).alias("after"))
+
+
 def upsert_statements(table: str, staging: str, key: str = "sensor", value: str = "temp") -> list[str]:
     """MySQL statements that update the rows of staged keys and insert the keys that have none."""
     return [

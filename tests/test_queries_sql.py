@@ -12,7 +12,7 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 from sql_compare import compare, duck
 
-MODULES = ["alerts", "rolling", "windows", "readings", "ingest", "words", "jobs", "streams"]
+MODULES = ["alerts", "rolling", "windows", "readings", "ingest", "words", "jobs", "streams", "maintenance"]
 # Queries whose SQL constant carries another name.
 ALIASES = {"word_totals": "WORD_COUNT_SQL"}
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from heatline.operators import alerts, ingest as ingest_ops
 from heatline.operators.aggregates import rolling_reduce
 from heatline.operators.udf import KeyedFunction
-from heatline.plans import jobs, streams
+from heatline.plans import jobs, maintenance, streams
 from heatline.sources.tables import READINGS_SCHEMA
 from heatline.streaming import ingest, keyed
 from heatline.streaming import windows as stream_windows
@@ -68,7 +68,8 @@ def halves(spark, data_dir, table, order, tmp_path):
     (jobs.landing_ingest_job, "sensor_lines", "line_id"), (jobs.feed_ingest_job, "sensor_feed", "record_time"),
     (jobs.stream_word_count_job, "text_lines", "line_id"), (jobs.redis_latest_job, "sensor_lines", "line_id"),
     (jobs.jdbc_upsert_job, "sensor_lines", "line_id"), (jobs.feed_upsert_temperatures, "sensor_feed", "record_time"),
-    (streams.silent_sensor_job, "readings", "seq"), (jobs.kafka_relay_job, "sensor_feed", "record_time"), (jobs.sustained_rise_job, "sensor_lines", "line_id"),
+    (streams.silent_sensor_job, "readings", "seq"), (streams.alert_digest_job, "readings", "seq"), (streams.window_corrections_job, "readings", "seq"),
+    (streams.stream_dedup_readings, "readings", "seq"), (maintenance.temperatures_changelog_job, "sensor_lines", "line_id"), (jobs.kafka_relay_job, "sensor_feed", "record_time"), (jobs.sustained_rise_job, "sensor_lines", "line_id"),
 ])
 def test_stopped_job_resumes_with_the_result_of_one_run(spark, data_dir, tmp_path, query, table, order):
     os.symlink(f"{data_dir}/sf0.001/temperatures.parquet", f"{tmp_path}/temperatures.parquet")
@@ -160,6 +161,12 @@ def test_records_reach_the_given_delivery(spark, data_dir, tmp_path):
         assert sorted(map(repr, spark.read.parquet(f"{tmp_path}/{name}").collect())) == sorted(map(repr, wrote.collect()))
 
 
+def test_upserts_reach_the_given_delivery(spark, data_dir, tmp_path):
+    table = jobs.jdbc_upsert_job(spark, f"{data_dir}/sf0.001", deliver=lambda rows: rows.write.mode("append").parquet(f"{tmp_path}/rows"))
+    sent = {r.id: r.temperature for r in spark.read.parquet(f"{tmp_path}/rows").collect()}
+    assert len(sent) > 5 and sent.items() <= {r.sensor: r.temp for r in table.collect()}.items()
+
+
 @pytest.mark.parametrize("size,slide", [(10, None), (15, 5)])
 def test_window_min_stream_in_batches(spark, data_dir, readings_chunks, size, slide):
     from heatline.plans.streams import _stream_window_sql
