@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatline.session import new_run_dir
@@ -13,6 +16,8 @@ ASCII_SPACE = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: An odd number with well spread bits, 2**64 divided by the golden ratio.
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
+#: Bytes of large rows that a task holds at once.
+GROUP_BYTES = 16 << 20
 
 
 class Numbers(dict):
@@ -28,17 +33,36 @@ def longer_key(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (prefix ^ (prefix >> np.uint64(29))) * SPREAD + word
 
 
-def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run inside hand rows to Python in batches of about ``GROUP_BYTES``, or of one larger row."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(GROUP_BYTES))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None, large_rows: bool = False) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read it back.
 
     This cuts the lineage: later jobs read the table instead of repeating the
-    work, also after an executor is lost.
+    work, also after an executor is lost. Set ``large_rows`` if rows have long
+    arrays: Spark decodes thousands of rows of a row group at once, so groups are
+    then cut at ``GROUP_BYTES``, with a look at their size from the first row on.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
     writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if large_rows:
+        writer = writer.options(**{"parquet.block.size": GROUP_BYTES, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1})
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

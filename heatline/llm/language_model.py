@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatline.llm.common import Numbers, longer_key, materialize
+from heatline.llm.common import Numbers, longer_key, materialize, small_arrow_batches
 from heatline.session import ship_package
 from heatline.sources.tables import read_table
 
@@ -201,7 +201,7 @@ def score_texts(docs: DataFrame, held_out: Column, strengths: Sequence[float] =
     ship_package(docs.sparkSession)
     order = len(strengths) + 1
     rows = docs.select(F.col(id_col).cast("long"), F.coalesce(held_out, F.lit(True)), F.col(text_col))
-    blocks = materialize(rows.toDF("doc_id", "held_out", "text").mapInArrow(lambda batches: _blocks(batches, block_words), BLOCKS), "text-blocks")
+    blocks = materialize(rows.toDF("doc_id", "held_out", "text").mapInArrow(lambda batches: _blocks(batches, block_words), BLOCKS), "text-blocks", large_rows=True)
     words = blocks.agg(F.sum(F.size("words"))).first()[0] or 0
     parts = math.ceil(words / part_sequences) or 1
 
@@ -217,7 +217,9 @@ def score_texts(docs: DataFrame, held_out: Column, strengths: Sequence[float] =
                         pa.array([batch.column("block")[row].as_py()] * len(part), pa.int64()), pa.array([size] * len(part), pa.int32()), pa.array(part, pa.int32()),
                         _lists(bounds, these.keys[turn].view(np.int64)), _lists(bounds, counts[turn])], names=["block", "size", "part", "keys", "counts"])
 
-    totals = materialize(blocks.mapInArrow(sequence_counts, SEQUENCES).groupBy("size", "part").applyInArrow(_sum_up, TOTALS), "sequence-totals")
+    with small_arrow_batches(docs.sparkSession):
+        counted = blocks.mapInArrow(sequence_counts, SEQUENCES).groupBy("size", "part").applyInArrow(_sum_up, TOTALS)
+        totals = materialize(counted, "sequence-totals", large_rows=True)
     vocabulary, tokens = totals.agg(F.coalesce(F.sum("vocabulary"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
 
     def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
