@@ -26,7 +26,7 @@ from heatline.sinks import jdbc, kafka, kv, search
 from heatline.sources.tables import read_table, stream_table
 from heatline.streaming import ingest as stream_ingest
 from heatline.streaming import keyed, windows as stream_windows
-from heatline.streaming.ordered import drain_in_order
+from heatline.streaming.ordered import BATCH_BYTES, drain_in_order
 from heatline.streaming.runner import VersionedTable, drain, read_batches, write_batch
 
 LINE_READING = T.StructType([
@@ -110,10 +110,10 @@ Deliver = Callable[[DataFrame], None]
 
 
 def _parsed_lines_job(spark: SparkSession, folder: str, run: str, use: Callable[[DataFrame, int], None],
-                      in_order: bool = False, trigger_interval: str | None = None) -> None:
+                      in_order: bool = False, trigger_interval: str | None = None, max_bytes: int = BATCH_BYTES) -> None:
     """Call ``use(good_readings, batch_id)`` per micro-batch, quarantining bad lines.
 
-    With ``in_order``, micro-batches ascend in ``line_id``; otherwise they take files
+    With ``in_order``, micro-batches of up to about ``max_bytes`` ascend in ``line_id``; otherwise they take files
     as they came, which is the only way with a ``trigger_interval``.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -126,7 +126,7 @@ def _parsed_lines_job(spark: SparkSession, folder: str, run: str, use: Callable[
             parsed.unpersist()
 
     if in_order and not trigger_interval:
-        drain_in_order(spark, folder, "sensor_lines", "line_id", write, run)
+        drain_in_order(spark, folder, "sensor_lines", "line_id", write, run, max_bytes)
     else:
         drain(_lines(spark, folder).writeStream.foreachBatch(write), f"{run}/checkpoint", trigger_interval)
 
@@ -364,7 +364,8 @@ def sustained_rise_job(spark: SparkSession, folder: str, run: str | None = None)
 def window_min_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Parsed lines, 1 s watermark, minimum per 15 s window sliding every 5 s."""
     run = run or new_run_dir(spark, "window_min")
-    _parsed_lines_job(spark, folder, run, stream_windows.window_min_step(spark, run, "15 seconds", "5 seconds", order="line_id"), in_order=True)
+    step = stream_windows.window_min_step(spark, run, "15 seconds", "5 seconds", order="line_id")
+    _parsed_lines_job(spark, folder, run, step, in_order=True, max_bytes=stream_windows.BATCH_BYTES)
     stream_windows.flush_open_windows(spark, run)
     return stream_windows.emitted_windows(spark, run)
 

@@ -28,7 +28,7 @@ def _readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def _window_min(spark: SparkSession, folder: str, run: str | None, job: str, size: str, slide: str | None) -> DataFrame:
     run = run or new_run_dir(spark, job)
-    drain_in_order(spark, folder, "readings", "seq", stream_windows.window_min_step(spark, run, size, slide), run)
+    drain_in_order(spark, folder, "readings", "seq", stream_windows.window_min_step(spark, run, size, slide), run, stream_windows.BATCH_BYTES)
     stream_windows.flush_open_windows(spark, run)
     return stream_windows.emitted_windows(spark, run)
 
@@ -51,7 +51,7 @@ def window_corrections_job(spark: SparkSession, folder: str, run: str | None = N
     """
     run = run or new_run_dir(spark, "window_corrections")
     step = stream_windows.window_min_step(spark, run, "15 seconds", "5 seconds", keep_late=True)
-    drain_in_order(spark, folder, "readings", "seq", step, run)
+    drain_in_order(spark, folder, "readings", "seq", step, run, stream_windows.BATCH_BYTES)
     stream_windows.flush_open_windows(spark, run)
     return stream_windows.window_corrections(spark, run)
 

@@ -21,6 +21,8 @@ from heatline.streaming.runner import drain
 
 INDEX = "path string, bytes long, low long, high long, first_batch long"
 RANGES = "batch long, first_batch long, above long, upto long"
+#: Bytes of files to put in a micro-batch if the caller doesn't say.
+BATCH_BYTES = 16 << 30
 
 
 def _written(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -59,7 +61,7 @@ def _plan_batches(spark: SparkSession, path: str, order: str, root: str, max_byt
 
 
 def drain_in_order(spark: SparkSession, folder: str, name: str, order: str, use: Callable[[DataFrame, int], None], run: str,
-                   max_bytes: int = 16 << 30) -> None:
+                   max_bytes: int = BATCH_BYTES) -> None:
     """Call ``use(rows, batch_id)`` for all rows of table ``name`` that ``run`` hasn't used yet, ascending in ``order``.
 
     Rows with equal order values come in one micro-batch. Files that are added later

@@ -41,6 +41,9 @@ WINDOW_SCHEMA = T.StructType([
     T.StructField("min_temperature", T.DoubleType()),
 ])
 META_SCHEMA = T.StructType([T.StructField("max_ts", T.LongType())])
+#: Bytes of files to put in a micro-batch. A task sorts its share of the micro-batch's rows
+#: and keeps their windows, up to three for each row, so this bounds its memory.
+BATCH_BYTES = 256 << 20
 
 
 def _min_windows(df: DataFrame) -> DataFrame:

@@ -10,15 +10,15 @@ import pytest
 from heatline.plans import jobs, streams
 
 
-def write_large(rows: pa.Table, path: str, modified: int) -> None:
-    """A file of 9 GB with a hole before its footer, so that it takes hardly any disk."""
+def write_large(rows: pa.Table, path: str, modified: int, size: int = 9 << 30) -> None:
+    """A file of 9 GB, or ``size``, with a hole before its footer, so that it takes hardly any disk."""
     content = io.BytesIO()
     pq.write_table(rows, content)
     data = content.getvalue()
     footer = 8 + int.from_bytes(data[-8:-4], "little")
     with open(path, "wb") as file:
         file.write(data[:-footer])
-        file.seek(9 << 30)
+        file.seek(size)
         file.write(data[-footer:])
     os.utime(path, (modified, modified))
 
@@ -73,3 +73,15 @@ def test_earlier_rows_in_a_later_run_change_the_results(spark, tmp_path, query):
     pq.write_table(pa.table({"seq": SEQ[:5], "id": IDS[:5], "ts_sec": TIMES[:5], "temperature": TEMPERATURES[:5]}), f"{folder}/readings.parquet/early.parquet")
     resumed = sorted(map(repr, query(spark, folder, run=f"{tmp_path}/run").collect()))
     assert resumed == sorted(map(repr, query(spark, folder).collect()))
+
+
+@pytest.mark.parametrize("query", [streams.stream_sliding_min, streams.window_corrections_job, jobs.window_min_job])
+def test_windows_take_a_large_table_in_several_micro_batches(spark, tables, tmp_path, query):
+    def in_two(table: pa.Table, path: str) -> None:
+        write_large(table.slice(6), f"{path}/part 0.parquet", 1_000_000_000, 300 << 20)
+        write_large(table.slice(0, 6), f"{path}/part 1.parquet", 1_000_000_100, 300 << 20)
+
+    expected = sorted(map(repr, query(spark, tables[0]).collect()))
+    found = query(spark, make_tables(tmp_path, in_two), run=f"{tmp_path}/run")
+    assert expected and sorted(map(repr, found.collect())) == expected
+    assert len([name for name in os.listdir(f"{tmp_path}/run/checkpoint/commits") if name.isdigit()]) > 1
