@@ -28,6 +28,21 @@ def watermark_before(df: DataFrame, delay: int = 1, seconds: str = "ts_sec",
             .drop("_max_before"))
 
 
+def overtaken(firsts: DataFrame, lead: int, seconds: str = "ts_sec", order: str = "seq") -> DataFrame:
+    """``(seconds, overtaken_at)``: for each event time, the first ``order`` value of a row that is ``lead`` seconds ahead of it or more.
+
+    A row that comes after that place is behind a watermark with a delay of
+    ``lead`` seconds. ``firsts`` has the smallest ``order`` value of each event
+    time, so only one row per event time is scanned, from the latest back.
+    ``~`` turns the order of whole numbers round without an overflow.
+    """
+    given = firsts.select((-F.col(seconds)).alias("back"), F.lit(0).alias("asks"), F.bitwise_not(order).alias("first"))
+    asked = firsts.select((-F.col(seconds) - lead).alias("back"), F.lit(1).alias("asks"), F.lit(None).cast("long").alias("first"))
+    scanned = keyed_scan(given.unionByName(asked), [], ["back", "asks"], Scan(maxes=[("first", "upto", True)]))
+    found = scanned.where("asks = 1 and upto is not null")
+    return found.select((-F.col("back") - lead).alias(seconds), F.bitwise_not("upto").alias("overtaken_at"))
+
+
 def watermark_audit(df: DataFrame, delay: int = 1, punctuated: bool = False,
                     seconds: str = "ts_sec", order: str = "seq", key: str = "id") -> DataFrame:
     """``(seq, id, event_time, watermark, behind)`` per distinct arrival.

@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heatline.operators.alerts import TIMER_SCHEMA, jump_alert, rise_timers
+from heatline.operators.alerts import NO_DEADLINE, fired_rises, jump_alert, rise_timers
 from heatline.operators.scan import Scan, keyed_scan
-from heatline.operators.watermarks import watermark_before
+from heatline.operators.watermarks import overtaken, watermark_before
 from heatline.streaming.runner import VersionedTable, read_batches, write_batch
 
 REPLACED = T.StructType([T.StructField("id", T.StringType()), T.StructField("first", T.LongType()), T.StructField("last", T.LongType())])
 BATCH = T.StructField("batch", T.LongType())
 END_OF_ORDER = 2**63 - 1
+#: A table of two whole numbers with up to so many rows is sent to every task.
+BROADCAST_ROWS = 1_000_000
 
 
 def current_results(spark: SparkSession, table: str, schema: T.StructType, root: str, order: str = "seq") -> DataFrame:
@@ -266,20 +268,18 @@ class RiseTimers:
     def apply(self, rows: DataFrame, order: list[str], now: int | None, batch_id: int) -> DataFrame:
         """The alerts up to time ``now``, that of the last row of any sensor: ``id, armed_at, fired_at``."""
         timers = self.timers.before(batch_id)
-        if timers is None:
-            timers = self.spark.createDataFrame([], self.timers.schema)
-        timers = timers.select("id", "previous", F.when(~F.col("reached"), F.col("due")).alias("due"))
-        write_batch(rise_timers(rows, self.delay, 0.0, "id", order, "ts_sec", "temperature", timers), f"{self.root}/rises", batch_id)
-        rises = self.spark.read.schema(TIMER_SCHEMA).parquet(f"{self.root}/rises/batch={batch_id}")
-        last = rows.where("temperature is not null").groupBy("id").agg(F.max_by("temperature", F.struct(*order)).alias("last"))
-        pending = rises.where("pending").select("id", F.col("fired_at").alias("pending"))
-        both = timers.join(last, "id", "full").join(pending, "id", "left")
-        due = F.when(F.col("last").isNull(), F.col("due")).otherwise(F.col("pending"))
+        if timers is not None:
+            due = F.when(F.col("reached"), NO_DEADLINE).otherwise(F.coalesce("due", F.lit(NO_DEADLINE)))
+            timers = timers.select("id", F.col("previous").alias("temperature"), due.alias("due"))
+        found = rise_timers(rows, self.delay, 0.0, "id", order, "ts_sec", "temperature", timers)
+        write_batch(found, f"{self.root}/rises", batch_id)
+        rises = self.spark.read.schema(found.schema).parquet(f"{self.root}/rises/batch={batch_id}")
+        due = F.when(F.col("due") != NO_DEADLINE, F.col("due"))
         reached = F.coalesce(due <= F.lit(now).cast("long"), F.lit(False))
-        self.timers.write(both.select("id", F.coalesce("last", "previous").alias("previous"), due.alias("due"), reached.alias("reached")), batch_id)
+        self.timers.write(rises.where("fired is null").select("id", F.col("temperature").alias("previous"), due.alias("due"), reached.alias("reached")), batch_id)
         # These deadlines passed without a later reading of their sensor.
         silent = self.timers.before(batch_id + 1).where("reached").select("id", (F.col("due") - self.delay).alias("armed_at"), F.col("due").alias("fired_at"))
-        return rises.where("not pending").drop("pending").unionByName(silent)
+        return fired_rises(rises, self.delay).unionByName(silent)
 
 
 class EventTimeRises:
@@ -303,18 +303,23 @@ class EventTimeRises:
         """The alerts that the watermark has reached: ``id, armed_at, fired_at``."""
         clock = self.clock.before(batch_id)
         start = F.lit(None if clock is None else clock.first().ts_sec).cast("long")
-        timed = watermark_before(batch.select("id", self.order, "ts_sec", "temperature"), delay=0, order=self.order, out="_clock")
-        late = F.coalesce(F.col("ts_sec") <= F.greatest("_clock", start) - self.lateness, F.lit(False))
-        timed = timed.select("id", self.order, "ts_sec", "temperature", late.alias("late")).persist()
-        try:
-            self.clock.write(timed.agg(F.greatest(F.max("ts_sec"), start).alias("ts_sec")), batch_id)
-            now = self.clock.before(batch_id + 1).first().ts_sec
-            watermark = None if now is None else now - self.lateness
-            write_batch(timed.where("late").drop("late"), f"{self.root}/late", batch_id)
-            rows, before = timed.where("not late").drop("late"), self.waiting.before(batch_id)
-            rows = rows if before is None else rows.unionByName(before)
-            reached = F.coalesce(F.col("ts_sec") <= F.lit(watermark).cast("long"), F.lit(False))
-            self.waiting.write(rows.where(~reached), batch_id)
-            return self.timers.apply(rows.where(reached), ["ts_sec", self.order], watermark, batch_id)
-        finally:
-            timed.unpersist()
+        firsts = self._stored(batch.groupBy("ts_sec").agg(F.min(self.order).alias(self.order)), "firsts", batch_id)
+        passed = self._stored(overtaken(firsts, self.lateness, order=self.order), "overtaken", batch_id)
+        self.clock.write(firsts.agg(F.greatest(F.max("ts_sec"), start).alias("ts_sec")), batch_id)
+        now = self.clock.before(batch_id + 1).first().ts_sec
+        watermark = None if now is None else now - self.lateness
+
+        # One small row per second of event time: most often few enough to send to every task.
+        passed = F.broadcast(passed) if passed.count() <= BROADCAST_ROWS else passed
+        rows = batch.select("id", self.order, "ts_sec", "temperature").join(passed, "ts_sec", "left")
+        late = F.coalesce(F.col(self.order) > F.col("overtaken_at"), F.lit(False)) | F.coalesce(F.col("ts_sec") <= start - self.lateness, F.lit(False))
+        write_batch(rows.where(late).select(*self.waiting.schema.names).dropDuplicates([self.order]), f"{self.root}/late", batch_id)
+        rows, before = rows.where(~late).select(*self.waiting.schema.names), self.waiting.before(batch_id)
+        rows = rows if before is None else rows.unionByName(before)
+        reached = F.coalesce(F.col("ts_sec") <= F.lit(watermark).cast("long"), F.lit(False))
+        self.waiting.write(rows.where(~reached), batch_id)
+        return self.timers.apply(rows.where(reached), ["ts_sec", self.order], watermark, batch_id)
+
+    def _stored(self, rows: DataFrame, name: str, batch_id: int) -> DataFrame:
+        write_batch(rows, f"{self.root}/{name}", batch_id)
+        return self.timers.spark.read.schema(rows.schema).parquet(f"{self.root}/{name}/batch={batch_id}")

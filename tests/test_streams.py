@@ -289,3 +289,27 @@ def test_event_time_rises_equal_a_replay(spark, data_dir, tmp_path, scale):
         for n, (above, upto) in enumerate(zip(bounds, bounds[1:])):
             got += map(tuple, rises.apply(rows.where((rows.seq > above) & (rows.seq <= upto)), n).collect())
         assert sorted(got) == expected
+
+
+def test_rises_go_on_across_ranges_of_readings(spark, tmp_path):
+    """Readings made up for the test: one sensor never falls, one falls seldom, one often, and many have a few readings."""
+    rows = [(n, "steady", n // 2, 1.0 + n // 7) for n in range(0, 1200, 3)] + [(n, "seldom", n // 2, float(n % 300)) for n in range(1, 1200, 3)]
+    rows += [(n, "often" if n % 2 else f"few{n % 50}", n // 2, float(n * 37 % 11 - 2)) for n in range(2, 1200, 3)]
+    df = spark.createDataFrame(rows + rows[::9], READINGS_SCHEMA)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        rises = keyed.EventTimeRises(spark, str(tmp_path))
+        got = [tuple(r) for n, part in enumerate((df.where("seq < 500"), df.where("seq >= 500"))) for r in rises.apply(part, n).collect()]
+    finally:
+        spark.conf.set(key, before)
+    expected = replayed_rises(rows)
+    assert sorted(got) == expected and {"steady", "seldom", "often"} < {name for name, _, _ in expected}
+
+
+def test_rise_timers_sort_the_readings_once(spark, capsys):
+    df = spark.createDataFrame([(1, "a", 1, 1.0)], READINGS_SCHEMA)
+    alerts.rise_timers(df, 10, 0.0, "id", ["ts_sec", "seq"], "ts_sec", "temperature").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange rangepartitioning") == 1 and "Window" not in plan and "Join" not in plan
